@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators import checks, enrich, star as star_ops, time_ids
-from retailstar.plans import load, reports
+from retailstar.plans import load, refresh, reports, views
 from retailstar.plans.star import Star
 from retailstar.sources import masters, quarantine, transactions
 from retailstar.sources.feeds import read_feed, read_feeds
@@ -198,3 +198,58 @@ def sales_star_view(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.report_reconciliation(_star(spark, feed_dir))
+
+
+# --- warehouse loads ----------------------------------------------------------------
+
+def _new_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    return Warehouse(spark, new_location(spark, name)).init()
+
+
+def _load_all(wh: Warehouse, spark: SparkSession, feed_dir: str, transaction_feed: DataFrame | None = None) -> DataFrame:
+    products, customers, tx = read_feeds(spark, feed_dir)
+    tag = new_load_tag()
+    load.load_product_master(wh, products, tag)
+    load.load_customer_master(wh, customers, tag)
+    return load.load_sales_warehouse(wh, tx if transaction_feed is None else transaction_feed, tag)
+
+
+def load_sales_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load masters and the star into a new warehouse; returns the stored fact."""
+    return _load_all(_new_warehouse(spark, "warehouse"), spark, feed_dir)
+
+
+def files_up_to(transaction_feed: DataFrame, last_day: str) -> DataFrame:
+    """Order lines delivered in files dated (``pos/yyyy/MM/dd/...``) on or before ``last_day``."""
+    file_day = F.to_date(F.regexp_extract("file_name", r"(\d{4}/\d{2}/\d{2})", 1), "yyyy/MM/dd")
+    return transaction_feed.filter(file_day <= F.lit(last_day).cast("date"))
+
+
+def reload_sales_increment(spark: SparkSession, feed_dir: str, cutoff: str = "2022-12-31") -> DataFrame:
+    """Load files up to ``cutoff``, then the whole feed into the same warehouse.
+
+    The second run adds only unseen keys; returns the final stored fact.
+    """
+    wh = _new_warehouse(spark, "warehouse")
+    tx = read_feed(spark, feed_dir, "transaction_feed")
+    _load_all(wh, spark, feed_dir, files_up_to(tx, cutoff))
+    return _load_all(wh, spark, feed_dir, tx)
+
+
+def warehouse_integrity_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load a warehouse from the feeds and check its keys."""
+    wh = _new_warehouse(spark, "warehouse")
+    _load_all(wh, spark, feed_dir)
+    return checks.integrity_report(wh.tables())
+
+
+def store_quarterly_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load a warehouse and read the store-by-quarter view registered over it."""
+    wh = _new_warehouse(spark, "warehouse")
+    _load_all(wh, spark, feed_dir)
+    return views.register_store_quarterly_sales(spark, wh)
+
+
+def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Run the whole refresh into a new warehouse; rows written per output."""
+    return refresh.refresh_warehouse(spark, _new_warehouse(spark, "warehouse"), feed_dir)
