@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators import checks, enrich, star as star_ops, time_ids
-from retailstar.plans import load, refresh, reports, views
+from retailstar.plans import analytics, load, refresh, reports, views
 from retailstar.plans.star import Star
 from retailstar.sources import masters, quarantine, transactions
 from retailstar.sources.feeds import read_feed, read_feeds
@@ -253,3 +253,25 @@ def store_quarterly_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Run the whole refresh into a new warehouse; rows written per output."""
     return refresh.refresh_warehouse(spark, _new_warehouse(spark, "warehouse"), feed_dir)
+
+
+# --- analytics ----------------------------------------------------------------------
+
+def approx_distinct_customers_by_store_quarter(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers_by_store_quarter(_star(spark, feed_dir))
+
+
+def approx_top_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.approx_top_products(_star(spark, feed_dir))
+
+
+def frequent_product_sets(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.frequent_product_sets(_star(spark, feed_dir))
+
+
+def product_association_rules(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.product_association_rules(_star(spark, feed_dir))
+
+
+def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return analytics.weekly_demand_forecast(_star(spark, feed_dir))
