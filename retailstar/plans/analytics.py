@@ -13,17 +13,20 @@ from retailstar.plans.star import Star
 
 # --- approximate distinct customers ---------------------------------------------------
 
-# Relative standard deviation of the HyperLogLog++ sketch behind the estimate.
-DISTINCT_RSD = 0.01
+# log2 of the number of HyperLogLog buckets: relative standard error about 0.8%.
+DISTINCT_LG_K = 14
 
 
-def approx_distinct_customers_by_store_quarter(star: Star, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_by_store_quarter(star: Star, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct buying customers per store name, year and quarter.
 
-    Each task folds its rows into a fixed-size HyperLogLog++ sketch per group,
-    and only the sketches are shuffled, so the cost does not grow with the
-    number of distinct customers.  With ``rsd=0.01`` an estimate is within 5%
-    of the exact count with overwhelming probability.
+    Each task folds its rows into a HyperLogLog sketch per group and only the
+    sketches are shuffled and merged, so the cost does not grow with the number
+    of distinct customers.  Sketches keep exact hash lists while a group is
+    small, so small groups are counted (almost surely) exactly; with
+    ``lg_k=14`` a large group's estimate has a relative standard error of about
+    0.8%, keeping it within 5% of the exact count with overwhelming
+    probability.
     """
     fact = star.fact.select("store_id", "customer_id", "order_date")
     named = fact.join(star.dim_store.select("store_id", "store_name"), "store_id")
@@ -31,7 +34,7 @@ def approx_distinct_customers_by_store_quarter(star: Star, rsd: float = DISTINCT
         "store_name",
         F.year("order_date").cast("int").alias("year"),
         F.quarter("order_date").cast("int").alias("quarter"),
-    ).agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("approx_customers"))
 
 
 # --- approximate top products ------------------------------------------------------------
@@ -168,7 +171,7 @@ def product_association_rules(star: Star, min_pair_count: int = 20) -> DataFrame
 # --- weekly demand forecast -----------------------------------------------------------------
 
 # Smoothing factor of the exponentially weighted level (weight of the latest week).
-LEVEL_ALPHA = 0.3
+LEVEL_ALPHA = 0.05
 
 
 def weekly_quantities(basket_fact: DataFrame) -> DataFrame:
@@ -178,19 +181,24 @@ def weekly_quantities(basket_fact: DataFrame) -> DataFrame:
     ).agg(F.sum("quantity_ordered").cast("double").alias("quantity"))
 
 
+def _season_key(week_start: F.Column) -> F.Column:
+    # Calendar month of the week's Thursday, which fixes the month a week
+    # spanning two months belongs to, as ISO week numbering does for years.
+    return F.month(F.date_add(week_start, 3))
+
+
 def seasonal_index(weekly: DataFrame) -> DataFrame:
-    """Per store and ISO week of year: mean weekly quantity relative to the store's mean week.
+    """Per calendar month: mean weekly quantity of all sales relative to the mean week.
 
-    Pooling all of a store's products keeps the index stable for products with
-    sparse sales.
+    Pooled over every product and store so that the index is stable even where
+    one product's sales are sparse; demand peaks such as November and December
+    are shared across the business.
     """
-    store_weeks = weekly.groupBy("store_id", "week_start").agg(F.sum("quantity").alias("q"))
-    per_woy = store_weeks.groupBy("store_id", F.weekofyear("week_start").alias("woy")).agg(
-        F.avg("q").alias("woy_mean")
-    )
-    overall = store_weeks.groupBy("store_id").agg(F.avg("q").alias("store_mean"))
-    return per_woy.join(overall, "store_id").select(
-        "store_id", "woy", (F.col("woy_mean") / F.col("store_mean")).alias("index")
+    totals = weekly.groupBy("week_start").agg(F.sum("quantity").alias("q"))
+    # One row per calendar week: the window over all of them stays small.
+    with_mean = totals.withColumn("overall_mean", F.avg("q").over(Window.partitionBy(F.lit(0))))
+    return with_mean.groupBy(_season_key(F.col("week_start")).alias("season_key")).agg(
+        (F.avg("q") / F.first("overall_mean")).alias("index")
     )
 
 
@@ -204,7 +212,7 @@ def weekly_demand_forecast(star: Star, horizon: int = 4, as_of: str | None = Non
 
     History is the basket-grain fact up to the week of ``as_of`` (default:
     today); its last week with sales is T.  Each week's quantity is divided by the
-    store's seasonal index for that week of the year; the deseasonalised series
+    seasonal index of its month; the deseasonalised series
     is smoothed into a level, an exponentially weighted mean in which weeks
     without sales count as zero:
 
@@ -213,7 +221,7 @@ def weekly_demand_forecast(star: Star, horizon: int = 4, as_of: str | None = Non
     over the weeks from the series' first sale to T.  Weeks without sales add
     nothing to the numerator and the denominator has a closed form, so the
     level is one aggregation per series, with no gap filling and no per-series
-    Python.  The forecast for week T + h is ``level * index(week of year)``.
+    Python.  The forecast for week T + h is ``level * index(month of T + h)``.
 
     Columns: product_id, store_id, week_start (Monday of the forecast week),
     horizon (1..horizon) and forecast_quantity.
@@ -234,7 +242,7 @@ def weekly_demand_forecast(star: Star, horizon: int = 4, as_of: str | None = Non
     safe_index = F.when(F.col("index") > 0, F.col("index")).otherwise(F.lit(1.0))
     decay = 1.0 - alpha
     age = (F.datediff(last_week, F.col("week_start")) / 7).cast("int")
-    rows = weekly.withColumn("woy", F.weekofyear("week_start")).join(index, ["store_id", "woy"], "left")
+    rows = weekly.withColumn("season_key", _season_key(F.col("week_start"))).join(index, "season_key", "left")
     series = rows.groupBy("product_id", "store_id").agg(
         F.sum(F.pow(F.lit(decay), age) * F.col("quantity") / F.coalesce(safe_index, F.lit(1.0))).alias("num"),
         F.min("week_start").alias("first_week"),
@@ -245,7 +253,7 @@ def weekly_demand_forecast(star: Star, horizon: int = 4, as_of: str | None = Non
     ahead = levels.select(
         "product_id", "store_id", "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
     ).withColumn("week_start", F.date_add(last_week, F.col("horizon") * 7))
-    ahead = ahead.withColumn("woy", F.weekofyear("week_start")).join(index, ["store_id", "woy"], "left")
+    ahead = ahead.withColumn("season_key", _season_key(F.col("week_start"))).join(index, "season_key", "left")
     return ahead.select(
         "product_id",
         "store_id",
