@@ -175,8 +175,12 @@ LEVEL_ALPHA = 0.05
 
 
 def weekly_quantities(basket_fact: DataFrame) -> DataFrame:
-    """Quantity per product, store and week (weeks start on Monday)."""
-    return basket_fact.groupBy(
+    """Quantity sold per product, store and week (weeks start on Monday).
+
+    Only lines with a positive quantity count: zero and negative lines
+    (corrections and returns) are not demand.
+    """
+    return basket_fact.filter(F.col("quantity_ordered") > 0).groupBy(
         "product_id", "store_id", F.date_trunc("week", "order_date").cast("date").alias("week_start")
     ).agg(F.sum("quantity_ordered").cast("double").alias("quantity"))
 
