@@ -41,7 +41,11 @@ def _enriched(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, feed_dir: str) -> Star:
-    return Star.from_enriched(_enriched(spark, feed_dir), _parsed(spark, feed_dir))
+    parsed = _parsed(spark, feed_dir)
+    products = _products(spark, feed_dir)
+    customers = _customers(spark, feed_dir)
+    enriched = enrich.enrich_transactions(parsed, products, customers)
+    return Star.for_reports(enriched, parsed, products, customers)
 
 
 def load_product_master(spark: SparkSession, feed_dir: str) -> DataFrame:

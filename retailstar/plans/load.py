@@ -133,4 +133,4 @@ def stored_star(wh: Warehouse) -> Star:
         dim_store=wh.read("dim_store"),
         dim_supplier=wh.read("dim_supplier"),
         dim_date=wh.read("dim_date"),
-    )
+    ).with_size_check(wh.read("products"))

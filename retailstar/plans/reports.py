@@ -33,15 +33,15 @@ def in_year(col: str, year: int):
 
 
 def _with_product_name(star: Star, fact: DataFrame) -> DataFrame:
-    return fact.join(star.dim_product.select("product_id", "product_name"), "product_id")
+    return fact.join(star.lookup("dim_product").select("product_id", "product_name"), "product_id")
 
 
 def _with_store_name(star: Star, fact: DataFrame) -> DataFrame:
-    return fact.join(star.dim_store.select("store_id", "store_name"), "store_id")
+    return fact.join(star.lookup("dim_store").select("store_id", "store_name"), "store_id")
 
 
 def _with_supplier_name(star: Star, fact: DataFrame) -> DataFrame:
-    return fact.join(star.dim_supplier.select("supplier_id", "supplier_name"), "supplier_id")
+    return fact.join(star.lookup("dim_supplier").select("supplier_id", "supplier_name"), "supplier_id")
 
 
 def product_revenue_by_day_type(star: Star, year: int = 2019) -> DataFrame:
@@ -256,10 +256,10 @@ def sales_star_view(star: Star) -> DataFrame:
         "weekday_weekend",
     )
     joined = (
-        star.fact.join(star.dim_product, "product_id")
-        .join(star.dim_customer, "customer_id")
-        .join(star.dim_store, "store_id")
-        .join(star.dim_supplier, "supplier_id")
+        star.fact.join(star.lookup("dim_product"), "product_id")
+        .join(star.lookup("dim_customer"), "customer_id")
+        .join(star.lookup("dim_store"), "store_id")
+        .join(star.lookup("dim_supplier"), "supplier_id")
         .join(dates, "order_date")
     )
     return joined.select(

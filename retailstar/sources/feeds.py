@@ -23,11 +23,27 @@ def feed_path(feed_dir: str, name: str) -> str:
     return f"{feed_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A feed written as one large row group is read by a single task, which
+    would then also run all the per-row parsing and the join probes alone.  In
+    that case the rows are redistributed round-robin over the default
+    parallelism; a feed stored in many files or row groups already has enough
+    splits and is left as it is, so no extra shuffle is paid at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     """Read one feed table from ``feed_dir`` with its declared schema."""
     schema = FEED_SCHEMAS[name]
     df = spark.read.parquet(feed_path(feed_dir, name))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spread(df) if name == "transaction_feed" else df
 
 
 def read_feeds(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
