@@ -32,7 +32,7 @@ def load_product_master(wh: Warehouse, product_feed: DataFrame, tag: str) -> Dat
     validated = product_feed
     accepted = master_src.accepted_products(validated)
     master_src.check_unique_products(accepted)
-    wh.quarantine(master_src.product_rejects(validated), tag)
+    wh.quarantine(master_src.product_rejects(validated), tag, "products")
     wh.insert_if_absent("products", accepted, tag)
     return wh.read("products")
 
@@ -43,7 +43,7 @@ def load_customer_master(wh: Warehouse, customer_feed: DataFrame, tag: str) -> D
     The first accepted row of an id in arrival order wins; ids already stored
     keep their stored row, also on a rerun.
     """
-    wh.quarantine(master_src.customer_rejects(customer_feed), tag)
+    wh.quarantine(master_src.customer_rejects(customer_feed), tag, "customers")
     wh.insert_if_absent("customers", master_src.customer_master(customer_feed), tag)
     return wh.read("customers")
 
@@ -99,7 +99,7 @@ def merge_batch(wh: Warehouse, batch: StarBatch, tag: str) -> DataFrame:
 
     Returns the fact rows this load added.
     """
-    wh.quarantine(batch.rejects, tag)
+    wh.quarantine(batch.rejects, tag, "transactions")
     rows = batch_star(batch)
     for dim in DIMENSIONS:
         wh.insert_if_absent(dim, rows[dim], tag)

@@ -115,13 +115,17 @@ class Warehouse:
         """Append rows with unseen keys; never change a stored row."""
         self.write_load(table, self.new_rows(table, incoming, tag), tag)
 
-    def quarantine(self, rejects: DataFrame, tag: str) -> None:
-        """Store rejected rows once per delivered file.
+    def quarantine(self, rejects: DataFrame, tag: str, feed: str) -> None:
+        """Store one feed's rejected rows, once per delivered file.
 
         Rows of a feed file already quarantined by another load are skipped, so
         reloading a file adds nothing, while repeated rows inside a file stay.
-        Product rejects carry no file and are merged on their product id.
+        Product rejects carry no file and are merged on their product id.  Each
+        feed of a load has its own partition, so the loads of the three feeds
+        under one tag do not replace each other's rejects.
         """
+        tag = f"{tag}-{feed}"
+        rejects = rejects.filter(F.col("feed") == F.lit(feed))
         stored = self.stored_except("rejects", tag)
         seen_files = stored.filter(F.col("file_name").isNotNull()).select("feed", "file_name").distinct()
         seen_keys = stored.filter(F.col("file_name").isNull()).select("feed", "record_key").distinct()

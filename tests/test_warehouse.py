@@ -10,6 +10,7 @@ from retailstar.operators.checks import integrity_report
 from retailstar.plans import load
 from retailstar.sources.feeds import read_feeds
 from retailstar.sources.masters import DuplicateKeyError
+from retailstar.sources.quarantine import feed_rejects
 from retailstar.sources.warehouse import Warehouse
 
 
@@ -28,6 +29,7 @@ def test_rerun_and_replay_change_nothing(spark, scratch, small_dir):
     wh = Warehouse(spark, scratch).init()
     load_all(wh, spark, small_dir, "run-a")
     first = snapshot(wh)
+    assert len(first["rejects"]) == feed_rejects(*read_feeds(spark, small_dir)).count()
     assert all(first[t] for t in ("products", "customers", "fact_sales", "dim_date", "rejects"))
     load_all(wh, spark, small_dir, "run-b")  # a rerun on loaded input
     assert snapshot(wh) == first
