@@ -105,10 +105,15 @@ class Warehouse:
     def new_rows(self, table: str, incoming: DataFrame, tag: str) -> DataFrame:
         """Incoming rows whose key no other load has stored.
 
-        ``incoming`` must already hold one row per key.
+        ``incoming`` must already hold one row per key.  The stored table is
+        first reduced to the keys that the incoming rows carry (a semi-join
+        against the incoming keys, which adaptive execution broadcasts when the
+        batch is small), so a small load probes a large table without
+        shuffling all of its keys; only the key columns are read.
         """
         keys = list(self.keys(table))
-        stored_keys = self.stored_except(table, tag).select(*keys)
+        incoming_keys = incoming.select(*keys)
+        stored_keys = self.stored_except(table, tag).select(*keys).join(incoming_keys, keys, "left_semi")
         return incoming.join(stored_keys, keys, "left_anti")
 
     def insert_if_absent(self, table: str, incoming: DataFrame, tag: str) -> None:
