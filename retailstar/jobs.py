@@ -279,3 +279,8 @@ def product_association_rules(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.weekly_demand_forecast(_star(spark, feed_dir))
+
+
+def arrival_delay_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Accepted order lines by days between order date and delivery."""
+    return checks.arrival_delay_profile(_parsed(spark, feed_dir))

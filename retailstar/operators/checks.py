@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Primary key of each checked table, in report order.
 PRIMARY_KEYS = (
@@ -106,3 +107,30 @@ def customer_duplicate_ids(accepted_rows: DataFrame) -> DataFrame:
         F.col("kept.customer_name").alias("kept_name"),
         F.col("kept.gender").alias("kept_gender"),
     )
+
+
+def arrival_delay_profile(transactions: DataFrame) -> DataFrame:
+    """Accepted order lines by delivery delay: days from order date to delivery day.
+
+    The delivery day is the date in the delivery file's name
+    (``pos/yyyy/MM/dd/...``).  ``cumulative_share`` is the share of lines that
+    arrived within that many days, which tells how long a stream would have to
+    wait for late lines (a watermark) to keep a given share of them.  Lines of
+    files without a dated name have a NULL delay.
+    """
+    delivered = F.to_date(F.regexp_extract("file_name", r"^pos/(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd")
+    delays = (
+        transactions.select(F.datediff(delivered, F.col("order_date")).alias("delay_days"))
+        .groupBy("delay_days")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    # One row per distinct delay, a few hundred at most: the window runs over that small set.
+    running = F.sum("lines").over(
+        Window.orderBy(F.col("delay_days").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    total = F.sum("lines").over(Window.partitionBy(F.lit(0)))
+    return delays.select(
+        F.col("delay_days").cast("int").alias("delay_days"),
+        F.col("lines").cast("bigint").alias("lines"),
+        (running / total).alias("cumulative_share"),
+    )
