@@ -55,19 +55,33 @@ class StarBatch:
     parsed: DataFrame
     rejects: DataFrame
     enriched: DataFrame
+    validated: DataFrame
+
+    def release(self) -> None:
+        """Drop the batch's persisted lines from executor storage."""
+        self.enriched.unpersist()
+        self.validated.unpersist()
+
+
+def _materialize(df: DataFrame, how: str) -> DataFrame:
+    if how == "checkpoint":
+        return df.checkpoint(eager=True)
+    if how == "persist":
+        return df.persist()
+    return df
 
 
 def prepare_batch(transaction_feed: DataFrame, products: DataFrame, customers: DataFrame,
-                  checkpoint: bool = True) -> StarBatch:
+                  materialize: str = "checkpoint") -> StarBatch:
     """Validate and enrich a batch of order lines.
 
-    With ``checkpoint`` the validated and the enriched lines are each written
-    once to the checkpoint folder, so the five dimension merges and the fact
-    merge read them instead of re-running the scan and the joins.
+    The validated and the enriched lines feed six merges, so they are computed
+    once: ``"checkpoint"`` writes them to the shared checkpoint folder, which
+    cuts the lineage of a long batch load; ``"persist"`` keeps them in executor
+    storage, enough for a stream micro-batch whose input files can be re-read
+    if an executor is lost; ``"none"`` leaves the plans lazy.
     """
-    validated = validate_transactions(transaction_feed)
-    if checkpoint:
-        validated = validated.checkpoint(eager=True)
+    validated = _materialize(validate_transactions(transaction_feed), materialize)
     parsed = validated.filter(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
     rejects = validated.filter(F.col("reason").isNotNull()).select(
         F.lit("transactions").alias("feed"),
@@ -76,10 +90,8 @@ def prepare_batch(transaction_feed: DataFrame, products: DataFrame, customers: D
         "file_name",
         "line_no",
     )
-    enriched = enrich_transactions(parsed, products, customers)
-    if checkpoint:
-        enriched = enriched.checkpoint(eager=True)
-    return StarBatch(parsed=parsed, rejects=rejects, enriched=enriched)
+    enriched = _materialize(enrich_transactions(parsed, products, customers), materialize)
+    return StarBatch(parsed=parsed, rejects=rejects, enriched=enriched, validated=validated)
 
 
 def batch_star(batch: StarBatch) -> dict[str, DataFrame]:
@@ -97,15 +109,14 @@ def batch_star(batch: StarBatch) -> dict[str, DataFrame]:
 def merge_batch(wh: Warehouse, batch: StarBatch, tag: str) -> DataFrame:
     """Merge one prepared batch: quarantine, dimensions, then the fact.
 
-    Returns the fact rows this load added.
+    Returns the fact rows this load added, as stored.
     """
     wh.quarantine(batch.rejects, tag, "transactions")
     rows = batch_star(batch)
     for dim in DIMENSIONS:
         wh.insert_if_absent(dim, rows[dim], tag)
-    new_fact = wh.new_rows("fact_sales", rows["fact_sales"], tag)
-    wh.write_load("fact_sales", new_fact, tag)
-    return new_fact
+    wh.insert_if_absent("fact_sales", rows["fact_sales"], tag)
+    return wh.read_load("fact_sales", tag)
 
 
 def load_sales_warehouse(wh: Warehouse, transaction_feed: DataFrame, tag: str,

@@ -14,7 +14,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # Scan splits of about 128 MB keep a task's input and its shuffle output in memory.
     "spark.sql.files.maxPartitionBytes": "128m",
     # Dates and times are read and written without a local time zone shift.

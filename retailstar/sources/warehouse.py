@@ -116,9 +116,22 @@ class Warehouse:
         stored_keys = self.stored_except(table, tag).select(*keys).join(incoming_keys, keys, "left_semi")
         return incoming.join(stored_keys, keys, "left_anti")
 
+    def read_load(self, table: str, tag: str) -> DataFrame:
+        """The rows one load stored in a table."""
+        return self._scan(table).filter(F.col(LOAD_COLUMN) == F.lit(tag)).drop(LOAD_COLUMN)
+
     def insert_if_absent(self, table: str, incoming: DataFrame, tag: str) -> None:
-        """Append rows with unseen keys; never change a stored row."""
-        self.write_load(table, self.new_rows(table, incoming, tag), tag)
+        """Append rows with unseen keys; never change a stored row.
+
+        The incoming rows are used twice (their keys probe the stored table,
+        then the unmatched rows are written), so they are kept in executor
+        storage for the duration of the merge instead of being recomputed.
+        """
+        incoming = incoming.persist()
+        try:
+            self.write_load(table, self.new_rows(table, incoming, tag), tag)
+        finally:
+            incoming.unpersist()
 
     def quarantine(self, rejects: DataFrame, tag: str, feed: str) -> None:
         """Store one feed's rejected rows, once per delivered file.

@@ -131,10 +131,13 @@ def load_star_stream(stream: DataFrame, wh: Warehouse, products: DataFrame, cust
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
         tag = f"stream-{identity}-{batch_id:09d}"
-        batch = load.prepare_batch(batch_df, products, customers)
-        new_fact = load.merge_batch(wh, batch, tag)
-        if after_batch is not None:
-            after_batch(wh, new_fact, tag)
+        batch = load.prepare_batch(batch_df, products, customers, materialize="persist")
+        try:
+            new_fact = load.merge_batch(wh, batch, tag)
+            if after_batch is not None:
+                after_batch(wh, new_fact, tag)
+        finally:
+            batch.release()
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
