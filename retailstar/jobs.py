@@ -119,88 +119,109 @@ def customer_duplicate_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
 # --- star ---------------------------------------------------------------------------
 
 def dim_product(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Product dimension: one row per product sold on a matched line, with name and price."""
     return star_ops.dim_product(_enriched(spark, feed_dir))
 
 
 def dim_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer dimension: one row per customer with a matched line, with name and gender."""
     return star_ops.dim_customer(_enriched(spark, feed_dir))
 
 
 def dim_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store dimension: one row per store with sales, named by its first line in arrival order."""
     return star_ops.dim_store(_enriched(spark, feed_dir))
 
 
 def dim_supplier(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Supplier dimension: one row per supplier with sales, named by its first line in arrival order."""
     return star_ops.dim_supplier(_enriched(spark, feed_dir))
 
 
 def dim_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Date dimension: one row per order date of accepted lines, matched or not."""
     return star_ops.dim_date(_parsed(spark, feed_dir))
 
 
 def fact_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales fact: one row per order, from its first matched line in arrival order."""
     return star_ops.fact_sales(_enriched(spark, feed_dir))
 
 
 def fact_sales_basket(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales fact at basket grain: one row per order and product."""
     return star_ops.fact_sales_basket(_enriched(spark, feed_dir))
 
 
 def fact_grain_loss(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per order with several matched lines, the lines and revenue the one-row fact leaves out."""
     return star_ops.fact_grain_loss(_enriched(spark, feed_dir))
 
 
 # --- reports ------------------------------------------------------------------------
 
 def top_products_by_day_type(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Top five 2019 product revenues by month and day type, in one global order."""
     return reports.top_products_by_day_type(_star(spark, feed_dir), year=2019, limit=5)
 
 
 def product_revenue_by_day_type(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """2019 revenue per month, day type and product name, every group."""
     return reports.product_revenue_by_day_type(_star(spark, feed_dir), year=2019)
 
 
 def store_quarterly_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """2019 revenue per store and quarter with growth on the store's previous quarter with sales."""
     return reports.store_quarterly_growth(_star(spark, feed_dir), year=2019)
 
 
 def supplier_contribution(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """All-time revenue by store name, supplier name and product name."""
     return reports.supplier_contribution(_star(spark, feed_dir))
 
 
 def seasonal_product_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Revenue by product name and season, all years pooled."""
     return reports.seasonal_product_sales(_star(spark, feed_dir))
 
 
 def monthly_revenue_volatility(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly revenue per store and supplier with the change from the previous month with sales."""
     return reports.monthly_revenue_volatility(_star(spark, feed_dir))
 
 
 def product_affinity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The five most frequent pairs of product names bought in one order."""
     return reports.product_affinity(_star(spark, feed_dir), limit=5)
 
 
 def product_pair_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Counts of every pair of product names bought in one order, at basket grain."""
     return reports.product_pair_counts(_star(spark, feed_dir))
 
 
 def revenue_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Supplier contribution with store-and-supplier, store and grand-total subtotals."""
     return reports.revenue_rollup(_star(spark, feed_dir))
 
 
 def half_year_product_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per product name, revenue and quantity in each half of the year and in total."""
     return reports.half_year_product_sales(_star(spark, feed_dir))
 
 
 def daily_sales_spikes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Daily revenue per product flagged when above twice the product's mean day."""
     return reports.daily_sales_spikes(_star(spark, feed_dir))
 
 
 def sales_star_view(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each fact row with its product, customer, store, supplier and date attributes."""
     return reports.sales_star_view(_star(spark, feed_dir))
 
 
 def report_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each revenue report's total compared with the fact's total revenue."""
     return reports.report_reconciliation(_star(spark, feed_dir))
 
 
@@ -262,22 +283,27 @@ def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
 # --- analytics ----------------------------------------------------------------------
 
 def approx_distinct_customers_by_store_quarter(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per store, year and quarter."""
     return analytics.approx_distinct_customers_by_store_quarter(_star(spark, feed_dir))
 
 
 def approx_top_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The ten best-selling products by quantity, each estimate within 0.1% of all units."""
     return analytics.approx_top_products(_star(spark, feed_dir))
 
 
 def frequent_product_sets(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every product set bought together in at least 0.1% of orders."""
     return analytics.frequent_product_sets(_star(spark, feed_dir))
 
 
 def product_association_rules(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rules a -> b for product pairs in at least 20 orders, with support, confidence and lift."""
     return analytics.product_association_rules(_star(spark, feed_dir))
 
 
 def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Quantity forecast per product and store for the next four weeks."""
     return analytics.weekly_demand_forecast(_star(spark, feed_dir))
 
 
