@@ -87,3 +87,18 @@ def test_increment_equals_single_load(spark, scratch, small_dir):
     a, b = snapshot(one), snapshot(two)
     for table in schemas.TABLES:
         assert a[table] == b[table], table
+
+
+def test_view_reflects_later_loads(spark, scratch, small_dir):
+    from retailstar.jobs import files_up_to
+    from retailstar.plans.views import register_store_quarterly_sales
+
+    wh = Warehouse(spark, scratch).init()
+    tx = read_feeds(spark, small_dir)[2]
+    load_all(wh, spark, small_dir, "first", files_up_to(tx, "2020-12-31"))
+    view = register_store_quarterly_sales(spark, wh, "sq_sales_test")
+    before = view.agg(F.sum("total_sales")).first()[0]
+    load_all(wh, spark, small_dir, "second")
+    after = spark.table("sq_sales_test").agg(F.sum("total_sales")).first()[0]
+    stored = wh.read("fact_sales").agg(F.sum("total_sale")).first()[0]
+    assert before < after == stored
