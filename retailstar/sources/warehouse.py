@@ -17,6 +17,7 @@ the fact: a fact row is only visible once its dimension rows are.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -32,12 +33,17 @@ LOAD_COLUMN = "load"
 def shared_scratch_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    Jobs that need working storage create their own sub-folders here; nothing
-    is written to a machine-local folder.
+    Jobs that need working storage create their own sub-folders here.  On a
+    cluster the folder must be named (``spark.checkpoint.dir``); only a
+    single-machine ``local`` session, where every task shares one disk, gets a
+    fresh temporary folder when none is named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="retailstar-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder for checkpoints and warehouse output"
