@@ -103,18 +103,22 @@ def batch_star(batch: StarBatch) -> dict[str, DataFrame]:
         "dim_supplier": star_ops.dim_supplier(batch.enriched),
         "dim_date": star_ops.dim_date(batch.parsed),
         "fact_sales": star_ops.fact_sales(batch.enriched),
+        "fact_sales_basket": star_ops.fact_sales_basket(batch.enriched),
     }
 
 
 def merge_batch(wh: Warehouse, batch: StarBatch, tag: str) -> DataFrame:
-    """Merge one prepared batch: quarantine, dimensions, then the fact.
+    """Merge one prepared batch: quarantine, dimensions, then the facts.
 
-    Returns the fact rows this load added, as stored.
+    The basket-grain fact (one row per order and product) is stored beside the
+    one-row-per-order fact, so basket analyses read committed data too.
+    Returns the order-grain fact rows this load added, as stored.
     """
     wh.quarantine(batch.rejects, tag, "transactions")
     rows = batch_star(batch)
     for dim in DIMENSIONS:
         wh.insert_if_absent(dim, rows[dim], tag)
+    wh.insert_if_absent("fact_sales_basket", rows["fact_sales_basket"], tag)
     wh.insert_if_absent("fact_sales", rows["fact_sales"], tag)
     return wh.read_load("fact_sales", tag)
 
@@ -144,4 +148,5 @@ def stored_star(wh: Warehouse) -> Star:
         dim_store=wh.read("dim_store"),
         dim_supplier=wh.read("dim_supplier"),
         dim_date=wh.read("dim_date"),
+        basket=wh.read("fact_sales_basket"),
     ).with_size_check(wh.read("products"))

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.operators.star import fact_sales_basket
 from retailstar.plans import load, reports, views
-from retailstar.plans.star import Star
 from retailstar.sources.feeds import read_feeds
 from retailstar.sources.warehouse import Warehouse, new_load_tag
 
@@ -39,9 +37,8 @@ TABLE_OUTPUTS = (
 def refresh_warehouse(spark: SparkSession, wh: Warehouse, feed_dir: str) -> DataFrame:
     """Load both masters, then the star, then write every report.
 
-    Reports read only the committed warehouse tables.  Product affinity needs
-    the basket-grain fact, which is rebuilt from the stored enriched lines of
-    this run's order feed.  Each report is written with overwrite, so a rerun
+    Reports read only the committed warehouse tables (product affinity reads
+    the stored basket-grain fact).  Each report is written with overwrite, so a rerun
     over the same input leaves every output as it was.  Returns one row per
     output with its row count.
     """
@@ -54,8 +51,7 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, feed_dir: str) -> Data
 
     star = load.stored_star(wh)
     outputs: dict[str, DataFrame] = {name: fn(star) for name, fn in REPORTS.items()}
-    basket_star = Star(**{**star.__dict__, "basket": fact_sales_basket(batch.enriched)})
-    outputs["product_affinity"] = reports.product_affinity(basket_star, 5)
+    outputs["product_affinity"] = reports.product_affinity(star, 5)
 
     counts = []
     for name, df in outputs.items():

@@ -145,6 +145,7 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "dim_supplier": (DIM_SUPPLIER, ("supplier_id",)),
     "dim_date": (DIM_DATE, ("order_date",)),
     "fact_sales": (FACT_SALES, ("order_id",)),
+    "fact_sales_basket": (FACT_SALES, ("order_id", "product_id")),
 }
 
 DIMENSIONS = ("dim_product", "dim_customer", "dim_store", "dim_supplier", "dim_date")
