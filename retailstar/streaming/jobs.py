@@ -73,6 +73,11 @@ def store_quarterly_sales(spark: SparkSession, feed_dir: str, landing_dir: str,
     return sp.current_store_quarterly_sales(wh)
 
 
+def read_current(wh: Warehouse, name: str) -> DataFrame:
+    """The result a stream last refreshed after a micro-batch."""
+    return wh.spark.read.parquet(sp.current_path(wh, name))
+
+
 def daily_sales_spikes(spark: SparkSession, feed_dir: str, landing_dir: str, work: str,
                        files_per_batch: int) -> DataFrame:
     """Daily product revenue and spike flags, kept current after each micro-batch."""

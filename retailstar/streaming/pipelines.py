@@ -159,17 +159,36 @@ def _read_parts(wh: Warehouse, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", load string").parquet(f"{wh.location}/{folder}").drop("load")
 
 
+CURRENT = "current"
+
+
+def current_path(wh: Warehouse, name: str) -> str:
+    """Folder of a result kept current after every micro-batch."""
+    return f"{wh.location}/{CURRENT}/{name}"
+
+
 def update_store_quarter_parts(wh: Warehouse, new_fact: DataFrame, tag: str) -> None:
-    """Revenue of the batch's new fact rows per store id and quarter."""
+    """Add the batch's revenue per store id and quarter, then refresh the current result.
+
+    The batch's part is small (stores x quarters); the current result is
+    recomputed from the parts, never from the fact.
+    """
     part = new_fact.groupBy("store_id", F.quarter("order_date").cast("int").alias("quarter")).agg(
         F.sum("total_sale").cast(schemas.TOTAL).alias("total_sales")
     )
     _write_part(wh, STORE_QUARTER_PARTS, part, tag)
+    current_store_quarterly_sales(wh).write.mode("overwrite").parquet(current_path(wh, "store_quarterly_sales"))
 
 
 def update_product_day_parts(wh: Warehouse, new_fact: DataFrame, tag: str) -> None:
-    """Revenue of the batch's new fact rows per product and day."""
+    """Add the batch's revenue per product and day, then refresh the current flags.
+
+    Late rows update past days, and a product's mean and flags change with
+    every new day; the current result is recomputed from the pre-aggregated
+    parts (one row per product and day), never from the fact.
+    """
     _write_part(wh, PRODUCT_DAY_PARTS, daily_product_sales(new_fact), tag)
+    current_daily_sales_spikes(wh).write.mode("overwrite").parquet(current_path(wh, "daily_sales_spikes"))
 
 
 def current_store_quarterly_sales(wh: Warehouse) -> DataFrame:
