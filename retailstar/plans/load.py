@@ -18,7 +18,7 @@ from retailstar.operators import star as star_ops
 from retailstar.operators.enrich import enrich_transactions
 from retailstar.plans.star import Star
 from retailstar.sources import masters as master_src
-from retailstar.sources.transactions import TRANSACTION_COLUMNS, transaction_rejects, validate_transactions
+from retailstar.sources.transactions import TRANSACTION_COLUMNS, validate_transactions
 from retailstar.sources.warehouse import Warehouse, ensure_checkpoint_dir
 from retailstar.schemas import DIMENSIONS
 
@@ -29,10 +29,9 @@ def load_product_master(wh: Warehouse, product_feed: DataFrame, tag: str) -> Dat
     Fails with ``DuplicateKeyError`` before writing anything when accepted rows
     share a product id.  Products already stored keep their stored row.
     """
-    validated = product_feed
-    accepted = master_src.accepted_products(validated)
+    accepted = master_src.accepted_products(product_feed)
     master_src.check_unique_products(accepted)
-    wh.quarantine(master_src.product_rejects(validated), tag, "products")
+    wh.quarantine(master_src.product_rejects(product_feed), tag, "products")
     wh.insert_if_absent("products", accepted, tag)
     return wh.read("products")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailstar.plans import load, reports, views
 from retailstar.sources.feeds import read_feeds

@@ -9,10 +9,8 @@ are processed and returns the final result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailstar import schemas
-from retailstar.plans import load
 from retailstar.sources.feeds import read_feed
 from retailstar.sources.masters import accepted_products, customer_master
 from retailstar.sources.warehouse import Warehouse
