@@ -135,30 +135,49 @@ def product_association_rules(star: Star, min_pair_count: int = 20) -> DataFrame
     """Rules a -> b for product pairs bought together in at least ``min_pair_count`` baskets.
 
     support = n(a,b)/B, confidence = n(a,b)/n(a), lift = confidence * B / n(b);
-    both directions are returned.  Pair and item counts come from FP-growth's
-    frequent itemsets of size one and two.
+    both directions are returned.
+
+    Only pairs are needed, so pairs are counted directly rather than mined as
+    itemsets of every size (whose number explodes once an absolute count
+    threshold is small against millions of baskets).  A pair can reach the
+    threshold only if both of its products do, so each basket is first reduced
+    to its products with n >= ``min_pair_count`` (the list of such products is
+    bounded by the product master).  Each basket then contributes one row per
+    unordered pair of its distinct qualifying products, at most the square of
+    the number of products, and pair rows are combined inside each task before
+    the shuffle.
     """
     if star.basket is None:
         raise ValueError("association rules need the basket-grain fact")
-    basket_df = baskets(star.basket)
-    count = basket_df.count()
-    sets = _frequent_itemsets(basket_df, count, min_pair_count)
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n"))
-    pairs = sets.filter(F.size("items") == 2).select(
+    items = star.basket.select("order_id", "product_id").distinct()
+    basket_count = items.select("order_id").distinct().count()
+    singles = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    frequent = singles.filter(F.col("n") >= min_pair_count)
+    kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
+    left = kept.select("order_id", F.col("product_id").alias("a"))
+    right = kept.select("order_id", F.col("product_id").alias("b"))
+    pairs = (
+        left.join(right, "order_id")
+        .filter(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("pair_count"))
+        .filter(F.col("pair_count") >= min_pair_count)
+    )
+    rules = pairs.select(
         F.explode(
             F.array(
-                F.struct(F.col("items")[0].alias("a"), F.col("items")[1].alias("b")),
-                F.struct(F.col("items")[1].alias("a"), F.col("items")[0].alias("b")),
+                F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
+                F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
             )
         ).alias("rule"),
-        F.col("freq").alias("pair_count"),
+        "pair_count",
     ).select("rule.a", "rule.b", "pair_count")
-    n_a = singles.select(F.col("item").alias("a"), F.col("n").alias("n_a"))
-    n_b = singles.select(F.col("item").alias("b"), F.col("n").alias("n_b"))
-    total = F.lit(float(count))
+    n_a = frequent.select(F.col("product_id").alias("a"), F.col("n").alias("n_a"))
+    n_b = frequent.select(F.col("product_id").alias("b"), F.col("n").alias("n_b"))
+    total = F.lit(float(basket_count))
     pc = F.col("pair_count").cast("double")
     confidence = pc / F.col("n_a").cast("double")
-    return pairs.join(n_a, "a").join(n_b, "b").select(
+    return rules.join(n_a, "a").join(n_b, "b").select(
         F.col("a").alias("antecedent"),
         F.col("b").alias("consequent"),
         F.col("pair_count").cast("bigint").alias("pair_count"),
