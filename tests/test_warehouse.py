@@ -102,3 +102,16 @@ def test_view_reflects_later_loads(spark, scratch, small_dir):
     after = spark.table("sq_sales_test").agg(F.sum("total_sales")).first()[0]
     stored = wh.read("fact_sales").agg(F.sum("total_sale")).first()[0]
     assert before < after == stored
+
+
+def test_refresh_twice_gives_the_same_counts_and_tables(spark, scratch, small_dir):
+    from retailstar.plans.refresh import refresh_warehouse
+
+    wh = Warehouse(spark, scratch).init()
+    first = sorted(map(tuple, refresh_warehouse(spark, wh, small_dir).collect()))
+    tables = snapshot(wh)
+    second = sorted(map(tuple, refresh_warehouse(spark, wh, small_dir).collect()))
+    assert first == second and len(first) == 19
+    assert snapshot(wh) == tables
+    reports = spark.read.parquet(f"{scratch}/reports/revenue_rollup")
+    assert reports.count() == dict(first)["revenue_rollup"]
