@@ -27,14 +27,14 @@ def parse(spark: SparkSession, landing_dir: str, work: str, files_per_batch: int
     """Accepted order lines of every landed file, parsed batch by batch."""
     stream = sp.order_line_stream(spark, landing_dir, files_per_batch)
     sp.parse_stream(stream, f"{work}/parsed", f"{work}/rejects", f"{work}/checkpoint")
-    return spark.read.schema(schemas.TRANSACTIONS).parquet(f"{work}/parsed")
+    return sp.read_batches(spark, f"{work}/parsed", schemas.TRANSACTIONS)
 
 
 def rejects(spark: SparkSession, landing_dir: str, work: str, files_per_batch: int) -> DataFrame:
     """Rejected order lines of every landed file, with their reasons."""
     stream = sp.order_line_stream(spark, landing_dir, files_per_batch)
     sp.parse_stream(stream, f"{work}/parsed", f"{work}/rejects", f"{work}/checkpoint")
-    return spark.read.schema(schemas.REJECTS).parquet(f"{work}/rejects")
+    return sp.read_batches(spark, f"{work}/rejects", schemas.REJECTS)
 
 
 def enrich(spark: SparkSession, feed_dir: str, landing_dir: str, work: str, files_per_batch: int,

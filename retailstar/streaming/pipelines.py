@@ -7,8 +7,10 @@ start has been processed.  No watermark applies: rows of any date are loaded.
 
 Every sink is exactly-once across restarts:
 
-* stateless outputs (parsed lines, enriched lines, audit records, rejects) use
-  the Parquet file sink, whose commit log records each batch once;
+* enriched lines and audit records use the Parquet file sink, whose commit
+  log records each batch once;
+* parsed lines and their rejects are written by one ``foreachBatch`` query
+  into per-batch folders with overwrite, so each file is read once;
 * the star load runs in ``foreachBatch`` and merges each batch under a load
   tag made of the stream's identity (its checkpoint folder) and the batch id,
   so a replayed batch recomputes the same new rows and overwrites only its own
@@ -25,6 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from retailstar import schemas
@@ -77,19 +80,43 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return _run(df.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint)
 
 
+BATCH_COLUMN = "batch"
+
+
 def parse_stream(stream: DataFrame, output: str, rejects_output: str, checkpoint: str) -> None:
-    """Accepted lines to ``output`` and rejected lines to ``rejects_output``."""
-    validated = validate_transactions(stream)
-    accepted = validated.filter(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
-    rejected = validated.filter(F.col("reason").isNotNull()).select(
-        F.lit("transactions").alias("feed"),
-        "reason",
-        F.col("order_id").alias("record_key"),
-        "file_name",
-        "line_no",
-    )
-    _file_sink(accepted, output, f"{checkpoint}/accepted")
-    _file_sink(rejected, rejects_output, f"{checkpoint}/rejected")
+    """Accepted lines to ``output`` and rejected lines to ``rejects_output``.
+
+    One query reads each file once: every micro-batch is validated once, kept
+    in executor storage, and split into its accepted and rejected rows, each
+    written with overwrite into the batch's own ``batch=<id>`` folder, so a
+    replayed batch replaces its own output and nothing else.
+    """
+    def split(batch_df: DataFrame, batch_id: int) -> None:
+        validated = validate_transactions(batch_df).persist()
+        try:
+            accepted = validated.filter(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
+            rejected = validated.filter(F.col("reason").isNotNull()).select(
+                F.lit("transactions").alias("feed"),
+                "reason",
+                F.col("order_id").alias("record_key"),
+                "file_name",
+                "line_no",
+            )
+            folder = f"{BATCH_COLUMN}={batch_id:09d}"
+            accepted.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{folder}")
+            rejected.write.mode("overwrite").parquet(f"{rejects_output.rstrip('/')}/{folder}")
+        finally:
+            validated.unpersist()
+
+    _run(stream.writeStream.foreachBatch(split), checkpoint)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows written by ``parse_stream`` into ``path``, batch folders merged."""
+    with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
+    # An empty initial folder makes the output readable before the first batch.
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}=init")
+    return spark.read.schema(with_batch).parquet(path).drop(BATCH_COLUMN)
 
 
 def enrich_stream(stream: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
