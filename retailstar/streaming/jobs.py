@@ -48,6 +48,15 @@ def enrich(spark: SparkSession, feed_dir: str, landing_dir: str, work: str, file
     return spark.read.parquet(f"{work}/enriched")
 
 
+def orphans(spark: SparkSession, feed_dir: str, landing_dir: str, work: str,
+            files_per_batch: int) -> DataFrame:
+    """Accepted order lines of every landed file that match no master row."""
+    products, customers = _masters(spark, feed_dir, work)
+    stream = sp.order_line_stream(spark, landing_dir, files_per_batch)
+    sp.write_orphan_stream(stream, products, customers, f"{work}/orphans", f"{work}/checkpoint/orphans")
+    return spark.read.parquet(f"{work}/orphans")
+
+
 def warehouse(spark: SparkSession, feed_dir: str, landing_dir: str, work: str, files_per_batch: int,
               after_batch: sp.BatchHook | None = None) -> Warehouse:
     """Load the star from every landed file, one merge per micro-batch."""

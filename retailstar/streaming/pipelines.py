@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from retailstar import schemas
-from retailstar.operators.enrich import AUDIT_COLUMNS, enrich_transactions
+from retailstar.operators.enrich import AUDIT_COLUMNS, enrich_transactions, orphan_transactions
 from retailstar.plans import load
 from retailstar.plans.reports import daily_product_sales, flag_spikes
 from retailstar.sources.transactions import TRANSACTION_COLUMNS, validate_transactions
@@ -138,6 +138,24 @@ def write_enriched_stream(stream: DataFrame, products: DataFrame, customers: Dat
     _file_sink(enriched, output, checkpoint)
 
 
+def orphan_stream(stream: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Arriving accepted lines that the master snapshot cannot match, with the reason.
+
+    The same stream-static left joins as the batch check: each line is tested
+    against the masters once, when its file arrives, so these are exactly the
+    lines ``enrich_stream`` drops.
+    """
+    validated = validate_transactions(stream)
+    accepted = validated.filter(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
+    return orphan_transactions(accepted, products, customers)
+
+
+def write_orphan_stream(stream: DataFrame, products: DataFrame, customers: DataFrame,
+                        output: str, checkpoint: str) -> None:
+    """Append each micro-batch's orphaned lines exactly once."""
+    _file_sink(orphan_stream(stream, products, customers), output, checkpoint)
+
+
 def stream_tag(checkpoint: str) -> str:
     """A stable identity for a stream: batch ids restart with a new checkpoint."""
     return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
