@@ -37,6 +37,8 @@ BITS = 64
 SEED = 42
 #: Fingerprints that one unit of work compares with each other.
 BLOCK = 4096
+#: The highest threshold of a partition; beyond it a fingerprint would need thousands of keys.
+MOST_LEFT_OUT = 2
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -145,7 +147,7 @@ def _bit_statistics(codes: DataFrame) -> tuple[int, np.ndarray]:
 def plan_search(codes: DataFrame, distance: int) -> list[tuple[list[int], int]]:
     """The partitions and thresholds with the least estimated work for ``codes``."""
     total, together = _bit_statistics(codes)
-    options = {parts: correlated_partitions(together, parts) for parts in range(2, distance + 2)}
+    options = {parts: correlated_partitions(together, parts) for parts in range(max(1, distance // 2), distance + 2)}
     every = [(parts, i, bits) for parts, groups in options.items() for i, bits in enumerate(groups)]
     keys = F.explode(F.array(*(F.struct(F.lit(p).alias("parts"), F.lit(i).alias("i"), _packed(F.col("fp"), b).alias("value")) for p, i, b in every)))
     sizes = codes.select(keys.alias("k")).groupBy("k.parts", "k.i", "k.value").count()
@@ -158,14 +160,14 @@ def plan_search(codes: DataFrame, distance: int) -> list[tuple[list[int], int]]:
         costs = []
         for i, bits in enumerate(groups):
             own = [0.0]
-            for t in range(distance + 1 if parts > 1 else 1):
+            for t in range(min(distance, MOST_LEFT_OUT) + 1):
                 near = sum(math.comb(len(bits), j) for j in range(t + 1))
                 # Comparing a pair costs far less than dealing out a key.
-                own.append(0.01 * pairs.get((parts, i), 0.0) * near + total * math.comb(len(bits), t))
+                own.append(0.01 * pairs.get((parts, i), 0.0) * near + max(total, 1) * math.comb(len(bits), t))
             costs.append(own)
         cost, thresholds = allocate_thresholds(costs, distance)
         plans.append((cost, parts, list(zip(groups, thresholds, strict=True))))
-    return min(plans)[2] if plans else [(list(range(BITS)), distance)]
+    return min(plans)[2]
 
 
 def _keys(fp: Column, plan: list[tuple[list[int], int]]) -> Column:
@@ -225,7 +227,7 @@ def similar_links(codes: DataFrame, distance: int, block: int = BLOCK) -> DataFr
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps, ids = batch.column(0), batch.column(1)
-            all_fps = fps.values.to_numpy(zero_copy_only=False)
+            all_fps = fps.values.to_numpy(zero_copy_only=False).view(np.uint64)
             all_ids = ids.values.to_numpy(zero_copy_only=False)
             cuts = fps.offsets.to_numpy()
             found = [_links(all_fps[a:b], all_ids[a:b], distance) for a, b in itertools.pairwise(cuts.tolist())]

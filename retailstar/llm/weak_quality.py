@@ -15,9 +15,9 @@ whose size does not grow with the input.  All steps are DataFrame functions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,40 +94,40 @@ def rules() -> dict[str, Column]:
         "repetition": (F.col("n_repeat_words") / words, 0.1, 0.3),
         "unended_lines": (1 - F.col("n_ended") / lines, 0.1, 0.5),
         "word_length": (F.abs(chars / words - 5.5), 1.5, 3.5),
-        "length": (-F.col("n_words"), -100, -MIN_WORDS + 1),
     }
     return {name: F.when(value <= good, 1).when(value >= bad, -1).otherwise(0) for name, (value, good, bad) in bounds.items()}
 
 
-def estimate_accuracies(patterns: Sequence[tuple[Sequence[int], int]], rounds: int = 200) -> tuple[float, list[dict[int, tuple[float, float]]]]:
-    """The share of good documents, and for each rule its votes' probabilities.
+def estimate_quality(patterns: Sequence[tuple[Sequence[int], int]], rounds: int = 200) -> list[float]:
+    """For each pattern of votes the probability that its documents are good.
 
-    ``patterns`` are (votes, number of documents).  The result has for every rule and
-    vote the probabilities (among good, among bad documents).  It starts from the
-    majority of the votes and adds one document of each kind to every count, so a vote
-    that never occurs keeps a probability.  Without documents all votes are neutral.
+    ``patterns`` are (votes, number of documents).  Bad documents come in kinds that
+    different rules recognise, so there is one class of good documents and, for every
+    rule, one of bad ones.  Each round computes how well the rules' votes tell the classes
+    apart, then how likely each pattern belongs to each class.  It starts from the documents that
+    a rule calls bad, and counts one extra document for every class and vote, so a vote that
+    never occurs keeps a probability.
     """
-    n_rules = len(patterns[0][0]) if patterns else 0
-    good = [min(0.95, max(0.05, 0.5 + 0.5 * sum(votes) / max(1, sum(map(abs, votes))))) for votes, _ in patterns]
-    share, table = 0.5, []
+    if not patterns:
+        return []
+    votes = np.array([v for v, _ in patterns])
+    documents = np.array([n for _, n in patterns], float)
+    bad = votes == -1
+    belongs = np.column_stack([np.where(bad.any(1), 0.1, 0.9), np.where(bad.any(1)[:, None], 0.9 * bad / np.maximum(bad.sum(1, keepdims=True), 1), 0.1 / votes.shape[1])])
     for _ in range(rounds):
-        total = sum(n for _, n in patterns)
-        weight = sum(g * n for g, (_, n) in zip(good, patterns, strict=True))
-        share = (weight + 1) / (total + 2)
-        table = []
-        for rule in range(n_rules):
-            counts = {vote: [1.0, 1.0] for vote in (-1, 0, 1)}
-            for g, (votes, n) in zip(good, patterns, strict=True):
-                counts[votes[rule]][0] += g * n
-                counts[votes[rule]][1] += (1 - g) * n
-            table.append({vote: (a / (weight + 3), b / (total - weight + 3)) for vote, (a, b) in counts.items()})
-        before, good = good, []
-        for votes, _ in patterns:
-            odds = math.log(share / (1 - share)) + sum(math.log(table[r][v][0] / table[r][v][1]) for r, v in enumerate(votes) if v)
-            good.append(1 / (1 + math.exp(-max(-500.0, min(500.0, odds)))))
-        if max((abs(a - b) for a, b in zip(before, good, strict=True)), default=0) < 1e-9:
+        weights = belongs * documents[:, None]
+        sizes = weights.sum(0)
+        scores = np.tile(np.log((sizes + 1) / (sizes + 1).sum()), (len(votes), 1))
+        for rule in range(votes.shape[1]):
+            for vote in (-1, 0, 1):
+                given = votes[:, rule] == vote
+                scores[given] += np.log((weights[given].sum(0) + 1) / (sizes + 3))
+        scores[~bad.any(1), 1:] = -np.inf  # what no rule calls bad is good
+        before, belongs = belongs, np.exp(scores - scores.max(1, keepdims=True))
+        belongs /= belongs.sum(1, keepdims=True)
+        if np.abs(before - belongs).max() < 1e-9:
             break
-    return share, table
+    return belongs[:, 0].tolist()
 
 
 def judge_quality(docs: DataFrame, threshold: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -140,11 +140,8 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5, id_column: str = "doc
     voted = measured.select("*", *(vote.cast("int").alias(f"vote_{name}") for name, vote in votes.items()))
     names = [f"vote_{name}" for name in votes]
     patterns = [(tuple(r)[:-1], r["count"]) for r in voted.groupBy(*names).count().orderBy(*names).collect()]  # at most 3 ** len(votes)
-    share, table = estimate_accuracies(patterns)
-    odds = F.lit(math.log(share / (1 - share)))
-    for name, own in zip(names, table, strict=False):
-        for vote in (-1, 1):
-            odds += F.when(F.col(name) == vote, math.log(own[vote][0] / own[vote][1])).otherwise(0.0)
+    rated = [(*v, quality) for (v, _), quality in zip(patterns, estimate_quality(patterns), strict=True)]
+    quality = docs.sparkSession.createDataFrame(rated, ", ".join([*(f"{name} int" for name in names), "quality double"]))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = voted.withColumn("base_failed", failed).withColumn("quality", 1 / (1 + F.exp(-odds)))
+    judged = voted.join(F.broadcast(quality), names).withColumn("base_failed", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)).withColumnRenamed("id", id_column)
