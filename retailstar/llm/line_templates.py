@@ -100,5 +100,6 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id
     lines = F.split(F.col(text_column), "\n")
     left = F.filter(lines, lambda _, at: ~F.array_contains("__lines", at))
     text = F.when(F.col("__lines").isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n"))
-    joined = docs.join(stored(found, "dropped-lines"), F.col(id_column) == F.col("__id"), "left")
+    # The list grows with the corpus, so it is never sent whole to every task.
+    joined = docs.join(stored(found, "dropped-lines").hint("merge"), F.col(id_column) == F.col("__id"), "left")
     return joined.withColumn(text_column, text).select(*docs.columns)
