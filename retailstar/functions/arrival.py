@@ -21,3 +21,9 @@ def arrival_struct(*payload: str) -> Column:
     one, in a single aggregation with map-side partial aggregation.
     """
     return F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS], *[F.col(c) for c in payload])
+
+
+def delivery_day(file_name: str = "file_name") -> Column:
+    """The date in a delivery file's name (``.../yyyy/MM/dd/...``); null without a valid one."""
+    day = F.regexp_extract(file_name, r"(?:^|/)(\d{4}/\d{2}/\d{2})/", 1)
+    return F.try_to_date(day, "yyyy/MM/dd")

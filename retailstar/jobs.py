@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailstar.functions.arrival import delivery_day
 from retailstar.operators import checks, enrich, star as star_ops, time_ids
 from retailstar.plans import analytics, load, refresh, reports, views
 from retailstar.plans.star import Star
 from retailstar.sources import masters, quarantine, transactions
 from retailstar.sources.feeds import read_feed, read_feeds
-from retailstar.sources.warehouse import Warehouse, new_load_tag, new_location
+from retailstar.sources.warehouse import Warehouse, new_load_tag, new_location, stored
 
 
 # --- masters and parsing -------------------------------------------------------------
@@ -27,7 +28,12 @@ def _products(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _customers(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return masters.customer_master(read_feed(spark, feed_dir, "customer_feed"))
+    """The customer master, stored before it is joined.
+
+    Spark splits the lines of a very busy customer over several tasks only if the other
+    side of the join is a plain table, not an aggregation.
+    """
+    return stored(masters.customer_master(read_feed(spark, feed_dir, "customer_feed")), "customer-master")
 
 
 def _parsed(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -40,8 +46,8 @@ def _enriched(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def _star(spark: SparkSession, feed_dir: str) -> Star:
-    parsed = _parsed(spark, feed_dir)
+def _star(spark: SparkSession, feed_dir: str, parsed: DataFrame | None = None) -> Star:
+    parsed = parsed if parsed is not None else _parsed(spark, feed_dir)
     products = _products(spark, feed_dir)
     customers = _customers(spark, feed_dir)
     enriched = enrich.enrich_transactions(parsed, products, customers)
@@ -61,8 +67,11 @@ def load_customer_master(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def parse_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Accepted, typed order lines with their arrival position."""
-    return _parsed(spark, feed_dir)
+    """Accepted, typed order lines with their arrival position; the rejected ones are quarantined."""
+    feed = read_feed(spark, feed_dir, "transaction_feed")
+    wh = Warehouse(spark, new_location(spark, "transactions")).init(["rejects"])
+    wh.quarantine(transactions.transaction_rejects(feed), new_load_tag(), "transactions")
+    return transactions.parse_transactions(feed)
 
 
 def feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -125,7 +134,7 @@ def dim_product(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customer dimension: one row per customer with a matched line, with name and gender."""
-    return star_ops.dim_customer(_enriched(spark, feed_dir))
+    return star_ops.buying_customers(_parsed(spark, feed_dir), _products(spark, feed_dir), _customers(spark, feed_dir))
 
 
 def dim_store(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -246,8 +255,7 @@ def load_sales_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def files_up_to(transaction_feed: DataFrame, last_day: str) -> DataFrame:
     """Order lines delivered in files dated (``pos/yyyy/MM/dd/...``) on or before ``last_day``."""
-    file_day = F.to_date(F.regexp_extract("file_name", r"(\d{4}/\d{2}/\d{2})", 1), "yyyy/MM/dd")
-    return transaction_feed.filter(file_day <= F.lit(last_day).cast("date"))
+    return transaction_feed.filter(delivery_day() <= F.lit(last_day).cast("date"))
 
 
 def reload_sales_increment(spark: SparkSession, feed_dir: str, cutoff: str = "2022-12-31") -> DataFrame:
@@ -303,8 +311,18 @@ def product_association_rules(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Quantity forecast per product and store for the next four weeks."""
-    return analytics.weekly_demand_forecast(_star(spark, feed_dir))
+    """Quantity forecast per product and store for the next four weeks.
+
+    Lines dated after their own delivery are mistyped and are no history.
+    """
+    lines = _parsed(spark, feed_dir)
+    past = lines.filter(F.coalesce(F.col("order_date") <= delivery_day(), F.lit(True)))
+    return analytics.weekly_demand_forecast(_star(spark, feed_dir, past))
+
+
+def customer_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers who come back, by month of first purchase and months since."""
+    return analytics.customer_cohort_retention(_star(spark, feed_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from retailstar.functions.arrival import delivery_day
+
 # Primary key of each checked table, in report order.
 PRIMARY_KEYS = (
     ("products", "product_id"),
@@ -118,9 +120,8 @@ def arrival_delay_profile(transactions: DataFrame) -> DataFrame:
     wait for late lines (a watermark) to keep a given share of them.  Lines of
     files without a dated name have a NULL delay.
     """
-    delivered = F.to_date(F.regexp_extract("file_name", r"^pos/(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd")
     delays = (
-        transactions.select(F.datediff(delivered, F.col("order_date")).alias("delay_days"))
+        transactions.select(F.datediff(delivery_day(), F.col("order_date")).alias("delay_days"))
         .groupBy("delay_days")
         .agg(F.count(F.lit(1)).alias("lines"))
     )

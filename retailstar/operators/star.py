@@ -29,21 +29,25 @@ FACT_COLUMNS = (
 def dim_product(enriched: DataFrame) -> DataFrame:
     """One row per product sold, with its master name and price.
 
-    All lines of one product carry the same master attributes, so any line
-    serves; the grouping is on the product id with map-side combining.
+    All lines of one product carry the same master attributes, so the distinct
+    combinations are the products; tasks reduce their lines before the shuffle.
     """
-    return enriched.groupBy("product_id").agg(
-        F.any_value("product_name").alias("product_name"),
-        F.any_value("product_price").alias("product_price"),
-    )
+    return enriched.select("product_id", "product_name", "product_price").distinct()
 
 
 def dim_customer(enriched: DataFrame) -> DataFrame:
     """One row per customer who bought, with name and normalised gender."""
-    return enriched.groupBy("customer_id").agg(
-        F.any_value("customer_name").alias("customer_name"),
-        F.any_value("gender").alias("gender"),
-    )
+    return enriched.select("customer_id", "customer_name", "gender").distinct()
+
+
+def buying_customers(transactions: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """``dim_customer`` straight from order lines: distinct buyers first, then their attributes.
+
+    Each task sends a customer's id once, however many lines the customer has.
+    """
+    sold = transactions.join(products.select("product_id"), "product_id", "left_semi")
+    buyers = sold.select("customer_id").distinct()
+    return customers.select("customer_id", "customer_name", "gender").join(buyers, "customer_id", "left_semi")
 
 
 def dim_store(enriched: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def assign_time_ids(transactions: DataFrame) -> DataFrame:
     date; the distinct dates of such lines are numbered 2, 3, 4, ... in the
     order of each date's first line by arrival.  The numbering runs over the
     distinct dates only (one row per calendar day), which stays small however
-    many lines there are, and is joined back by date.
+    many lines there are; it is sent to every task, so the lines are not shuffled.
     """
     lacking = transactions.filter(F.col("time_id").isNull())
     first_seen = lacking.groupBy("order_date").agg(
@@ -30,7 +30,7 @@ def assign_time_ids(transactions: DataFrame) -> DataFrame:
         .alias("generated_time_id"),
     )
     return (
-        transactions.join(numbered, "order_date", "left")
+        transactions.join(F.broadcast(numbered), "order_date", "left")
         .select(
             "file_name",
             "line_no",

@@ -3,13 +3,13 @@ demand forecasting, all over the star's fact tables."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from retailstar.plans.star import Star
+from retailstar.schemas import TOTAL
 
 # --- approximate distinct customers ---------------------------------------------------
 
@@ -37,58 +37,52 @@ def approx_distinct_customers_by_store_quarter(star: Star, lg_k: int = DISTINCT_
     ).agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("approx_customers"))
 
 
-# --- approximate top products ------------------------------------------------------------
+# --- top products ----------------------------------------------------------------------------
 
-# Counters kept per task summary; the undercount of any product is at most N / (k + 1).
-HEAVY_HITTER_COUNTERS = 1000
 
+def approx_top_products(star: Star, top: int = 10) -> DataFrame:
+    """The best-selling products by quantity, with ``rank`` 1.. by quantity, then product id.
 
-def heavy_hitter_summaries(df: DataFrame, item: str, weight: str, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Per task, a weighted Misra-Gries summary of at most ``k`` (item, weight) counters.
-
-    Arrow batches of a partition are aggregated with pandas and merged into the
-    running summary: counters are added and, if more than ``k`` remain, the
-    (k+1)-th largest value is subtracted from all and non-positive ones are
-    dropped.  Each counter is a lower bound of the item's true weight in the
-    task, short by at most (task weight) / (k + 1).  A task holds at most ``k``
-    counters plus one batch, whatever the number of distinct items.
-    """
-    # The task function is self-contained so that executors need only pandas.
-    def summarize(batches):
-        summary = pd.Series(dtype="float64")
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            summary = summary.add(pdf.groupby(item)[weight].sum().astype("float64"), fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        if len(summary):
-            yield pd.DataFrame({item: summary.index.astype("int64"), "est": summary.values})
-
-    schema = f"{item} bigint, est double"
-    return df.select(item, F.col(weight).cast("double").alias(weight)).mapInPandas(summarize, schema)
-
-
-def approx_top_products(star: Star, top: int = 10, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """The best-selling products by quantity, each estimate within N/(k+1) below its true sum.
-
-    Only positive quantities count.  Task summaries are added per product (the
-    summed undercount is still at most N/(k+1)), and the ``top`` largest
-    estimates are returned with ``rank`` 1.. by estimate descending, then
-    product id.  With k = 1000 every estimate is within 0.001 N, and every
-    product whose sum exceeds the tenth largest by more than 0.002 N is found.
+    Only positive quantities count.  Tasks sum their rows per product before the shuffle, which
+    then carries at most one row per task and product of the master, so the exact sums cost
+    no more than a sketch with an error would.
     """
-    sold = star.fact.filter(F.col("quantity_ordered") > 0).select("product_id", "quantity_ordered")
-    summaries = heavy_hitter_summaries(sold, "product_id", "quantity_ordered", k)
-    estimates = summaries.groupBy("product_id").agg(F.sum("est").alias("est_quantity"))
-    leaders = estimates.orderBy(F.col("est_quantity").desc(), F.col("product_id").asc()).limit(top)
+    sold = star.fact.filter(F.col("quantity_ordered") > 0)
+    sums = sold.groupBy("product_id").agg(F.sum("quantity_ordered").cast("double").alias("est_quantity"))
+    leaders = sums.orderBy(F.col("est_quantity").desc(), F.col("product_id").asc()).limit(top)
     # The window spans the ``top`` rows that survive the limit.
     rank = F.row_number().over(Window.orderBy(F.col("est_quantity").desc(), F.col("product_id").asc()))
     return leaders.select(rank.cast("int").alias("rank"), "product_id", "est_quantity")
 
 
+# --- customer retention ----------------------------------------------------------------------
+
+
+def customer_cohort_retention(star: Star) -> DataFrame:
+    """Returning customers per month of first purchase and months since.
+
+    Lines are first reduced to one row per customer and month, which bounds what a very busy
+    customer adds to the joins behind it.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    active = star.fact.groupBy("customer_id", month).agg(F.sum("total_sale").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id")).alias("cohort")
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    cells = active.select("month", "revenue", first).groupBy("cohort", since).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast(TOTAL).alias("revenue")
+    )
+    # In month 0 every customer of the cohort is active.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return cells.withColumn("cohort_size", size).select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"),
+        "revenue",
+    )
+
+
 # --- basket mining -----------------------------------------------------------------------
 
 def baskets(basket_fact: DataFrame) -> DataFrame:
@@ -233,8 +227,8 @@ def weekly_demand_forecast(star: Star, horizon: int = 4, as_of: str | None = Non
                            alpha: float = LEVEL_ALPHA) -> DataFrame:
     """Forecast each product's quantity at its store for the next ``horizon`` weeks.
 
-    History is the basket-grain fact up to the week of ``as_of`` (default:
-    today); its last week with sales is T.  Each week's quantity is divided by the
+    History is the basket-grain fact, up to the week of ``as_of`` if one is
+    given; its last week with sales is T.  Each week's quantity is divided by the
     seasonal index of its month; the deseasonalised series
     is smoothed into a level, an exponentially weighted mean in which weeks
     without sales count as zero:
@@ -251,10 +245,9 @@ def weekly_demand_forecast(star: Star, horizon: int = 4, as_of: str | None = Non
     """
     if star.basket is None:
         raise ValueError("the demand forecast needs the basket-grain fact")
-    # Sales dated after ``as_of`` (by default, after today) are not history;
-    # mistyped far-future years would otherwise become the forecast origin.
-    cutoff = _week_of(as_of) if as_of is not None else F.date_trunc("week", F.current_date()).cast("date")
-    weekly = weekly_quantities(star.basket).filter(F.col("week_start") <= cutoff)
+    weekly = weekly_quantities(star.basket)
+    if as_of is not None:
+        weekly = weekly.filter(F.col("week_start") <= _week_of(as_of))
     last = weekly.agg(F.max("week_start")).first()[0]
     if last is None:
         return star.basket.sparkSession.createDataFrame(

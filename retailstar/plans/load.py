@@ -3,7 +3,7 @@
 Each load is a sequence of insert-if-absent merges into the warehouse (see
 ``retailstar.sources.warehouse``): rejected rows go to quarantine, the
 dimensions are merged, and the fact is merged last.  Intermediate results that
-several writes share are checkpointed to the shared checkpoint folder, which
+several writes share are stored in the shared scratch folder, which
 cuts their lineage and means each input is scanned and joined once.
 """
 
@@ -19,7 +19,7 @@ from retailstar.operators.enrich import enrich_transactions
 from retailstar.plans.star import Star
 from retailstar.sources import masters as master_src
 from retailstar.sources.transactions import TRANSACTION_COLUMNS, validate_transactions
-from retailstar.sources.warehouse import Warehouse, ensure_checkpoint_dir
+from retailstar.sources.warehouse import Warehouse, stored
 from retailstar.schemas import DIMENSIONS
 
 
@@ -63,20 +63,21 @@ class StarBatch:
 
 
 def _materialize(df: DataFrame, how: str) -> DataFrame:
-    if how == "checkpoint":
-        return df.checkpoint(eager=True)
+    if how == "store":
+        return stored(df, "lines")
     if how == "persist":
         return df.persist()
     return df
 
 
 def prepare_batch(transaction_feed: DataFrame, products: DataFrame, customers: DataFrame,
-                  materialize: str = "checkpoint") -> StarBatch:
+                  materialize: str = "store") -> StarBatch:
     """Validate and enrich a batch of order lines.
 
     The validated and the enriched lines feed six merges, so they are computed
-    once: ``"checkpoint"`` writes them to the shared checkpoint folder, which
-    cuts the lineage of a long batch load; ``"persist"`` keeps them in executor
+    once: ``"store"`` writes them as Parquet to the shared scratch folder, which
+    cuts the lineage of a long batch load and lets each merge read only its own
+    columns; ``"persist"`` keeps them in executor
     storage, enough for a stream micro-batch whose input files can be re-read
     if an executor is lost; ``"none"`` leaves the plans lazy.
     """
@@ -106,14 +107,15 @@ def batch_star(batch: StarBatch) -> dict[str, DataFrame]:
     }
 
 
-def merge_batch(wh: Warehouse, batch: StarBatch, tag: str) -> DataFrame:
+def merge_batch(wh: Warehouse, batch: StarBatch, tag: str, family: str | None = None) -> DataFrame:
     """Merge one prepared batch: quarantine, dimensions, then the facts.
 
     The basket-grain fact (one row per order and product) is stored beside the
     one-row-per-order fact, so basket analyses read committed data too.
-    Returns the order-grain fact rows this load added, as stored.
+    ``family`` starts the tags of all batches of one stream (see
+    ``Warehouse.quarantine``).  Returns the order-grain fact rows this load added, as stored.
     """
-    wh.quarantine(batch.rejects, tag, "transactions")
+    wh.quarantine(batch.rejects, tag, "transactions", family)
     rows = batch_star(batch)
     for dim in DIMENSIONS:
         wh.insert_if_absent(dim, rows[dim], tag)
@@ -130,7 +132,6 @@ def load_sales_warehouse(wh: Warehouse, transaction_feed: DataFrame, tag: str,
     Masters default to the ones stored in the warehouse.  Rerunning on lines
     already loaded adds and changes nothing.
     """
-    ensure_checkpoint_dir(wh.spark)
     products = products if products is not None else wh.read("products")
     customers = customers if customers is not None else wh.read("customers")
     batch = prepare_batch(transaction_feed, products, customers)

@@ -51,13 +51,13 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, feed_dir: str) -> Data
     star = load.stored_star(wh)
     outputs: dict[str, DataFrame] = {name: fn(star) for name, fn in REPORTS.items()}
     outputs["product_affinity"] = reports.product_affinity(star, 5)
+    outputs["store_quarterly_sales"] = views.register_store_quarterly_sales(spark, wh)
 
     counts = []
     for name, df in outputs.items():
         path = f"{wh.location}/reports/{name}"
         df.write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
-    counts.append(("store_quarterly_sales", views.register_store_quarterly_sales(spark, wh).count()))
     for table in TABLE_OUTPUTS:
         counts.append((table, wh.read(table).count()))
     return spark.createDataFrame(counts, "output_name string, row_count bigint")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -91,7 +91,12 @@ def store_quarterly_growth(star: Star, year: int = 2019) -> DataFrame:
 
 
 def _named_fact(star: Star) -> DataFrame:
-    fact = star.fact.select("product_id", "store_id", "supplier_id", "total_sale")
+    """Revenue per product, store and supplier with their names.
+
+    Summing by id first leaves a few rows per product to name and group by text.
+    """
+    ids = ("product_id", "store_id", "supplier_id")
+    fact = star.fact.groupBy(*ids).agg(F.sum("total_sale").cast(TOTAL).alias("total_sale"))
     return _with_supplier_name(star, _with_store_name(star, _with_product_name(star, fact)))
 
 
@@ -110,6 +115,19 @@ def seasonal_product_sales(star: Star) -> DataFrame:
     )
 
 
+def _percent_change(value: Column, base: Column) -> Column:
+    """The change in percent, rounded once, half away from zero, to 2 decimals; null on a zero base.
+
+    Decimal division already rounds, so the half is decided in whole numbers.
+    """
+    cents = lambda amount: (amount * 100).cast("decimal(25,0)")
+    above, below = (cents(value) - cents(base)) * 10_000, F.nullif(F.abs(cents(base)), F.lit(0))
+    doubled = F.abs(above) * 2 + below
+    hundredths = ((doubled - doubled % (below * 2)) / (below * 2)).cast("decimal(30,0)")
+    sign = F.when((above < 0) != (base < 0), -1).otherwise(1)
+    return (hundredths * sign / 100).cast("decimal(38,2)")
+
+
 def monthly_revenue_volatility(star: Star) -> DataFrame:
     """Monthly revenue per (store id, supplier id) and the signed percent change
     from that pair's previous month with sales, across year ends."""
@@ -126,7 +144,6 @@ def monthly_revenue_volatility(star: Star) -> DataFrame:
     )
     w = Window.partitionBy("store_id", "supplier_id").orderBy("year", "month")
     prev = F.lag("total_revenue").over(w)
-    change = F.round(F.try_divide((F.col("total_revenue") - prev) * F.lit(100), prev), 2)
     return monthly.select(
         "store_id",
         "supplier_id",
@@ -134,7 +151,7 @@ def monthly_revenue_volatility(star: Star) -> DataFrame:
         F.col("month").cast("int").alias("month"),
         "total_revenue",
         prev.cast(TOTAL).alias("prev_month_revenue"),
-        change.cast("decimal(38,2)").alias("revenue_volatility_percentage"),
+        _percent_change(F.col("total_revenue"), prev).alias("revenue_volatility_percentage"),
     )
 
 

@@ -12,7 +12,7 @@ from retailstar.operators import star as ops
 # Product dimension rows up to which the product, store and supplier dimensions
 # are broadcast to the fact instead of shuffle-joined.  All three hold at most
 # one row per product master row, so the product master's size bounds them.
-BROADCAST_PRODUCT_ROWS = 500_000
+BROADCAST_PRODUCT_ROWS = 50_000
 
 # Dimensions whose size the product master bounds.
 PRODUCT_BOUNDED = ("dim_product", "dim_store", "dim_supplier")
@@ -23,8 +23,7 @@ class Star:
     """Fact and dimensions of the sales warehouse.
 
     ``basket`` is the fact at (order, product) grain, used by the basket
-    analyses; it is optional because the stored warehouse keeps the
-    one-row-per-order fact only.  ``broadcast_dimensions`` is set once the
+    analyses.  ``broadcast_dimensions`` is set once the
     product master has been counted and found small enough to broadcast the
     dimensions it bounds; otherwise joins are left to the planner and adaptive
     execution.

@@ -23,17 +23,20 @@ def feed_path(feed_dir: str, name: str) -> str:
     return f"{feed_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Splits up to which a scan is small enough (about 1 GB) to deal its rows out again.
+SMALL_SCAN_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a small scan that yields fewer splits than the cluster has cores.
 
-    A feed written as one large row group is read by a single task, which
-    would then also run all the per-row parsing and the join probes alone.  In
-    that case the rows are redistributed round-robin over the default
-    parallelism; a feed stored in many files or row groups already has enough
-    splits and is left as it is, so no extra shuffle is paid at scale.
+    A feed written as one large row group is read by a single task, which would then
+    also run all the per-row parsing and the join probes alone.  In that case the rows
+    are redistributed round-robin over the default parallelism.  A scan of more than
+    ``SMALL_SCAN_SPLITS`` splits is left as it is, so a large feed is never shuffled for it.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.rdd.getNumPartitions() < min(parallelism, SMALL_SCAN_SPLITS + 1):
         return df.repartition(parallelism)
     return df
 

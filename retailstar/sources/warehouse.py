@@ -62,6 +62,17 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_scratch_root(spark)}/retailstar/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back.
+
+    Later steps read only the columns they need, its size is known to the planner,
+    and a join to it can be split where a key is very common.
+    """
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_load_tag(prefix: str = "run") -> str:
     """A load tag unique to one batch run."""
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
@@ -127,34 +138,27 @@ class Warehouse:
         return self._scan(table).filter(F.col(LOAD_COLUMN) == F.lit(tag)).drop(LOAD_COLUMN)
 
     def insert_if_absent(self, table: str, incoming: DataFrame, tag: str) -> None:
-        """Append rows with unseen keys; never change a stored row.
-
-        The incoming rows are used twice (their keys probe the stored table,
-        then the unmatched rows are written), so they are kept in executor
-        storage for the duration of the merge instead of being recomputed.
-        """
-        incoming = incoming.persist()
-        try:
-            self.write_load(table, self.new_rows(table, incoming, tag), tag)
-        finally:
-            incoming.unpersist()
-
-    def quarantine(self, rejects: DataFrame, tag: str, feed: str) -> None:
-        """Store one feed's rejected rows, once per delivered file.
-
-        Rows of a feed file already quarantined by another load are skipped, so
-        reloading a file adds nothing, while repeated rows inside a file stay.
-        Product rejects carry no file and are merged on their product id.  Each
-        feed of a load has its own partition, so the loads of the three feeds
-        under one tag do not replace each other's rejects.
+        """Append rows with unseen keys; never change a stored row."""
+        self.write_load(table, self.new_rows(table, incoming, tag), tag)
+
+    def quarantine(self, rejects: DataFrame, tag: str, feed: str, family: str | None = None) -> None:
+        """Store one feed's rejected rows, once per delivered line.
+
+        Lines already quarantined by another load are skipped, so reloading a file
+        adds nothing, while repeated rows inside a file stay.  Loads whose tags
+        start with ``family`` are parts of one delivery, such as the micro-batches
+        of a stream, and never hide each other's rejects.  Product rejects carry no
+        file and are merged on their product id.  Each feed of a load has its own
+        partition, so the loads of the three feeds under one tag do not replace each
+        other's rejects.
         """
         tag = f"{tag}-{feed}"
         rejects = rejects.filter(F.col("feed") == F.lit(feed))
-        stored = self.stored_except("rejects", tag)
-        seen_files = stored.filter(F.col("file_name").isNotNull()).select("feed", "file_name").distinct()
+        stored = self._scan("rejects").filter(~F.col(LOAD_COLUMN).startswith(family or tag)).drop(LOAD_COLUMN)
+        seen_lines = stored.filter(F.col("file_name").isNotNull()).select("feed", "file_name", "line_no")
         seen_keys = stored.filter(F.col("file_name").isNull()).select("feed", "record_key").distinct()
         with_file = rejects.filter(F.col("file_name").isNotNull()).join(
-            seen_files, ["feed", "file_name"], "left_anti"
+            seen_lines, ["feed", "file_name", "line_no"], "left_anti"
         )
         without_file = rejects.filter(F.col("file_name").isNull()).join(
             seen_keys, ["feed", "record_key"], "left_anti"

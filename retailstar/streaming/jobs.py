@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailstar import schemas
+from retailstar.operators.enrich import AUDIT_COLUMNS
 from retailstar.sources.feeds import read_feed
 from retailstar.sources.masters import accepted_products, customer_master
 from retailstar.sources.warehouse import Warehouse
@@ -45,7 +46,8 @@ def enrich(spark: SparkSession, feed_dir: str, landing_dir: str, work: str, file
     sp.write_enriched_stream(
         stream, products, customers, f"{work}/enriched", f"{work}/checkpoint/enrich", audit_only
     )
-    return spark.read.parquet(f"{work}/enriched")
+    enriched = sp.enrich_stream(stream, products, customers)
+    return sp.read_appended(enriched.select(*AUDIT_COLUMNS) if audit_only else enriched, f"{work}/enriched")
 
 
 def orphans(spark: SparkSession, feed_dir: str, landing_dir: str, work: str,
@@ -54,7 +56,7 @@ def orphans(spark: SparkSession, feed_dir: str, landing_dir: str, work: str,
     products, customers = _masters(spark, feed_dir, work)
     stream = sp.order_line_stream(spark, landing_dir, files_per_batch)
     sp.write_orphan_stream(stream, products, customers, f"{work}/orphans", f"{work}/checkpoint/orphans")
-    return spark.read.parquet(f"{work}/orphans")
+    return sp.read_appended(sp.orphan_stream(stream, products, customers), f"{work}/orphans")
 
 
 def warehouse(spark: SparkSession, feed_dir: str, landing_dir: str, work: str, files_per_batch: int,

@@ -35,7 +35,7 @@ from retailstar.operators.enrich import AUDIT_COLUMNS, enrich_transactions, orph
 from retailstar.plans import load
 from retailstar.plans.reports import daily_product_sales, flag_spikes
 from retailstar.sources.transactions import TRANSACTION_COLUMNS, validate_transactions
-from retailstar.sources.warehouse import Warehouse, ensure_checkpoint_dir
+from retailstar.sources.warehouse import Warehouse
 
 DEFAULT_FILES_PER_BATCH = 8
 
@@ -55,16 +55,23 @@ def snapshot_masters(spark: SparkSession, checkpoint: str, products: DataFrame,
                      customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write both masters once into the stream's checkpoint folder and read them back.
 
-    ``mode("ignore")`` keeps the snapshot of the first start on every restart.
+    Every restart reads the snapshot of the first start.  A marker written behind both
+    masters shows that it is complete; a start that was killed before that writes it again.
     """
+    marker = f"{checkpoint.rstrip('/')}/masters/complete"
+    spark.createDataFrame([], "complete boolean").write.mode("ignore").parquet(f"{marker}/part=init")
+    complete = not spark.read.schema("complete boolean, part string").parquet(marker).where("complete").isEmpty()
     out = []
     for name, df, schema in (
         ("products", products, schemas.PRODUCTS),
         ("customers", customers, schemas.CUSTOMERS),
     ):
         path = f"{checkpoint.rstrip('/')}/masters/{name}"
-        df.write.mode("ignore").parquet(path)
+        if not complete:
+            df.write.mode("overwrite").parquet(path)
         out.append(spark.read.schema(schema).parquet(path))
+    if not complete:
+        spark.createDataFrame([(True,)], "complete boolean").write.mode("overwrite").parquet(f"{marker}/part=done")
     return out[0], out[1]
 
 
@@ -119,6 +126,13 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(with_batch).parquet(path).drop(BATCH_COLUMN)
 
 
+def read_appended(written: DataFrame, path: str) -> DataFrame:
+    """All rows that a stream with the columns of ``written`` has appended to ``path``; none before the first batch."""
+    spark = written.sparkSession
+    spark.createDataFrame([], written.schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(written.schema).parquet(path)
+
+
 def enrich_stream(stream: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Stream-static join of arriving lines to the master snapshot.
 
@@ -171,14 +185,13 @@ def load_star_stream(stream: DataFrame, wh: Warehouse, products: DataFrame, cust
     ``after_batch(wh, new_fact_rows, tag)`` runs after the batch's fact merge,
     for views kept current per batch.
     """
-    ensure_checkpoint_dir(wh.spark)
     identity = stream_tag(checkpoint)
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
         tag = f"stream-{identity}-{batch_id:09d}"
         batch = load.prepare_batch(batch_df, products, customers, materialize="persist")
         try:
-            new_fact = load.merge_batch(wh, batch, tag)
+            new_fact = load.merge_batch(wh, batch, tag, f"stream-{identity}-")
             if after_batch is not None:
                 after_batch(wh, new_fact, tag)
         finally:

@@ -44,19 +44,18 @@ def test_approx_top_products_bounds(spark, star):
     assert must <= {r.product_id for r in top}
 
 
-def test_heavy_hitter_summary_with_few_counters(spark):
-    # Made-up skewed stream: item 1 dominates, many rare items fill the summary.
-    rows = [(1, 50.0)] * 40 + [(2, 30.0)] * 20 + [(i, 1.0) for i in range(10, 400)]
-    df = spark.createDataFrame(rows, "item bigint, w double").repartition(4)
-    k = 20
-    est = {r.item: r.est for r in analytics.heavy_hitter_summaries(df, "item", "w", k)
-           .groupBy("item").agg(F.sum("est").alias("est")).collect()}
-    truth = Counter()
-    for item, w in rows:
-        truth[item] += w
-    n = sum(truth.values())
-    for item, q in truth.items():
-        assert q - n / (k + 1) - 1e-9 <= est.get(item, 0.0) <= q + 1e-9
+def test_equally_sold_products_fill_the_list(spark):
+    fact = spark.range(2000).selectExpr("id AS product_id", "3 AS quantity_ordered").coalesce(1)
+    top = analytics.approx_top_products(Star(fact, *[None] * 5)).collect()
+    assert [(r["rank"], r.product_id, r.est_quantity) for r in top] == [(i + 1, i, 3.0) for i in range(10)]
+
+
+def test_cohort_retention(spark):
+    rows = [(1, "2023-01-05", 10), (1, "2023-01-09", 5), (1, "2023-03-01", 7), (2, "2023-01-31", 1), (3, "2023-03-02", -2)]
+    fact = spark.createDataFrame(rows, "customer_id long, order_date string, total_sale int")
+    fact = fact.selectExpr("customer_id", "DATE(order_date) AS order_date", "CAST(total_sale AS DECIMAL(20,2)) AS total_sale")
+    found = {tuple(r)[:5]: int(r.revenue) for r in analytics.customer_cohort_retention(Star(fact, *[None] * 5)).collect()}
+    assert found == {("2023-01", 0, 2, 2, 1.0): 16, ("2023-01", 2, 2, 1, 0.5): 7, ("2023-03", 0, 1, 1, 1.0): -2}
 
 
 def apriori(baskets: list[frozenset], min_count: int) -> dict[frozenset, int]:
