@@ -119,6 +119,7 @@ def identify_language(
                     scores.append(None)
             yield pd.Series(scores, dtype=object)
 
+    likelihoods = likelihoods.asNondeterministic()  # else Spark may score each text more than once
     wrong = (1 - DECLARED_RIGHT) / max(n - 1, 1)
     by_declared = F.array(*(F.when(declared == x, DECLARED_RIGHT).otherwise(wrong) for x in languages))
     says = F.when(declared.isin(languages), by_declared).otherwise(F.array(*[F.lit(1.0)] * n))

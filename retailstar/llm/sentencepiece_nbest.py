@@ -43,7 +43,7 @@ TOGETHER, LANES = 32, 1 << 12
 #: N-best lists of chunks that a task remembers.
 REMEMBERED = 100_000
 #: Texts that are encoded at once.
-TEXTS = 2000
+TEXTS = 1000
 _PRIME = np.uint64(1_099_511_628_211)
 
 
