@@ -45,7 +45,7 @@ def _canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
-    return F.array_remove(F.transform(F.split(plain, "\n"), F.trim), "")
+    return F.array_remove(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), "")
 
 
 def _digests(text: Column) -> Column:
