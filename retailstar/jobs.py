@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.arrival import delivery_day
 from retailstar.operators import checks, enrich, star as star_ops, time_ids
-from retailstar.plans import analytics, load, refresh, reports, views
+from retailstar.plans import analytics, load, refresh, reports, segments, views
 from retailstar.plans.star import Star
-from retailstar.sources import masters, quarantine, transactions
+from retailstar.sources import exports, masters, quarantine, transactions
 from retailstar.sources.feeds import read_feed, read_feeds
 from retailstar.sources.warehouse import Warehouse, new_load_tag, new_location, stored
 
@@ -74,6 +74,11 @@ def parse_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
     return transactions.parse_transactions(feed)
 
 
+def load_csv_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the CSV export files into typed tables; returns every line's outcome and values."""
+    return exports.load_exports(spark.read.parquet(f"{feed_dir}/export_files.parquet"), new_location(spark, "exports"))
+
+
 def feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rejected rows of the three feeds with the first rule each failed."""
     return quarantine.feed_rejects(*read_feeds(spark, feed_dir))
@@ -269,6 +274,14 @@ def reload_sales_increment(spark: SparkSession, feed_dir: str, cutoff: str = "20
     return _load_all(wh, spark, feed_dir, tx)
 
 
+def rebuild_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load a warehouse, drop it, load it afresh, and list its columns and row counts."""
+    wh = Warehouse(spark, new_location(spark, "warehouse")).create()
+    _load_all(wh, spark, feed_dir)
+    _load_all(wh.reset(), spark, feed_dir)
+    return checks.table_columns({name: table for name, table in wh.tables().items() if name not in ("rejects", "fact_sales_basket")})
+
+
 def warehouse_integrity_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load a warehouse from the feeds and check its keys."""
     wh = _new_warehouse(spark, "warehouse")
@@ -325,6 +338,11 @@ def customer_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.customer_cohort_retention(_star(spark, feed_dir))
 
 
+def customer_rfm_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every buying customer scored from 1 to 5 by recency, frequency and value of orders."""
+    return segments.customer_rfm_scores(_star(spark, feed_dir))
+
+
 def arrival_delay_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Accepted order lines by days between order date and delivery."""
     return checks.arrival_delay_profile(_parsed(spark, feed_dir))

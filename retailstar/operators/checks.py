@@ -67,6 +67,16 @@ def integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def table_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of every table: its position from 1, name, type and the table's row count."""
+    rows = []
+    for name, table in tables.items():
+        count = table.count()
+        rows += [(name, at, f.name, f.dataType.simpleString(), count) for at, f in enumerate(table.schema.fields, 1)]
+    schema = "table_name string, position int, column_name string, column_type string, row_count bigint"
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, schema)
+
+
 def master_name_conflicts(products: DataFrame) -> DataFrame:
     """Supplier and store ids whose accepted product rows carry several names.
 

@@ -94,33 +94,37 @@ def prepare_batch(transaction_feed: DataFrame, products: DataFrame, customers: D
     return StarBatch(parsed=parsed, rejects=rejects, enriched=enriched, validated=validated)
 
 
-def batch_star(batch: StarBatch) -> dict[str, DataFrame]:
-    """First-per-key dimension and fact rows of one batch."""
+def star_rows(enriched: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
+    """First-per-key dimension and fact rows of enriched lines; dates come from all parsed lines."""
     return {
-        "dim_product": star_ops.dim_product(batch.enriched),
-        "dim_customer": star_ops.dim_customer(batch.enriched),
-        "dim_store": star_ops.dim_store(batch.enriched),
-        "dim_supplier": star_ops.dim_supplier(batch.enriched),
-        "dim_date": star_ops.dim_date(batch.parsed),
-        "fact_sales": star_ops.fact_sales(batch.enriched),
-        "fact_sales_basket": star_ops.fact_sales_basket(batch.enriched),
+        "dim_product": star_ops.dim_product(enriched),
+        "dim_customer": star_ops.dim_customer(enriched),
+        "dim_store": star_ops.dim_store(enriched),
+        "dim_supplier": star_ops.dim_supplier(enriched),
+        "dim_date": star_ops.dim_date(parsed),
+        "fact_sales": star_ops.fact_sales(enriched),
+        "fact_sales_basket": star_ops.fact_sales_basket(enriched),
     }
 
 
-def merge_batch(wh: Warehouse, batch: StarBatch, tag: str, family: str | None = None) -> DataFrame:
-    """Merge one prepared batch: quarantine, dimensions, then the facts.
+def merge_star(wh: Warehouse, rows: dict[str, DataFrame], tag: str) -> None:
+    """Insert absent dimension rows, then absent fact rows.
 
     The basket-grain fact (one row per order and product) is stored beside the
     one-row-per-order fact, so basket analyses read committed data too.
+    """
+    for table in (*DIMENSIONS, "fact_sales_basket", "fact_sales"):
+        wh.insert_if_absent(table, rows[table], tag)
+
+
+def merge_batch(wh: Warehouse, batch: StarBatch, tag: str, family: str | None = None) -> DataFrame:
+    """Merge one prepared batch: quarantine, dimensions, then the facts.
+
     ``family`` starts the tags of all batches of one stream (see
     ``Warehouse.quarantine``).  Returns the order-grain fact rows this load added, as stored.
     """
     wh.quarantine(batch.rejects, tag, "transactions", family)
-    rows = batch_star(batch)
-    for dim in DIMENSIONS:
-        wh.insert_if_absent(dim, rows[dim], tag)
-    wh.insert_if_absent("fact_sales_basket", rows["fact_sales_basket"], tag)
-    wh.insert_if_absent("fact_sales", rows["fact_sales"], tag)
+    merge_star(wh, star_rows(batch.enriched, batch.parsed), tag)
     return wh.read_load("fact_sales", tag)
 
 

@@ -84,6 +84,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._created: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.location}/{table}"
@@ -101,6 +102,32 @@ class Warehouse:
             empty.write.mode("ignore").parquet(f"{self.path(table)}/{LOAD_COLUMN}=init")
         return self
 
+    def create(self) -> "Warehouse":
+        """Create all tables of a new warehouse; fails if one exists.
+
+        Only tables made this way can be dropped again by ``reset``.
+        """
+        for table in schemas.TABLES:
+            empty = self.spark.createDataFrame([], self.schema(table)).withColumn(LOAD_COLUMN, F.lit("init"))
+            empty.write.mode("error").partitionBy(LOAD_COLUMN).parquet(self.path(table))
+            self._created.add(table)
+        return self.init()
+
+    def reset(self) -> "Warehouse":
+        """Drop all rows of every table and create the tables empty again.
+
+        Works only on a warehouse that this object created, so no data of earlier runs can be
+        lost by naming the wrong folder.
+        """
+        foreign = set(schemas.TABLES) - self._created
+        if foreign:
+            raise ValueError(f"not created by this run, so not dropped: {', '.join(sorted(foreign))}")
+        for table in schemas.TABLES:
+            empty = self.spark.createDataFrame([], self.schema(table)).withColumn(LOAD_COLUMN, F.lit("init"))
+            writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(LOAD_COLUMN).parquet(self.path(table))
+        return self.init()
+
     def _scan(self, table: str) -> DataFrame:
         schema = self.schema(table)
         with_load = T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])

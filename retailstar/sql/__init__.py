@@ -14,13 +14,17 @@ from importlib import resources
 PRELUDE = "star_prelude"
 
 
+def prelude() -> str:
+    """The shared steps: common table expressions that a statement continues."""
+    return resources.files(__package__).joinpath(f"{PRELUDE}.sql").read_text().rstrip() + "\n"
+
+
 def statement(name: str) -> str:
     """The SQL statement that states the result of job ``name``."""
     body = resources.files(__package__).joinpath(f"{name}.sql").read_text()
     if body.lstrip().upper().startswith("WITH") or "-- standalone" in body:
         return body
-    prelude = resources.files(__package__).joinpath(f"{PRELUDE}.sql").read_text()
-    return prelude.rstrip() + "\n" + body
+    return prelude() + body
 
 
 def names() -> list[str]:
