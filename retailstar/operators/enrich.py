@@ -4,9 +4,9 @@ This is the stream-to-master equi-join of the warehouse: each accepted order
 line is matched once to its product (which also names the store and supplier)
 and to its customer, and priced.  Spark chooses the join strategy: the product
 master is small and becomes a broadcast when adaptive execution measures it;
-the customer master grows with the business and is shuffle-joined, with
-adaptive skew handling splitting the partition of a very busy customer (such as
-a shared guest account).
+the customer master grows with the business and is shuffle-joined.  Adaptive
+execution splits the lines of a very busy customer (such as a shared guest account)
+if the customer master is a stored table rather than an aggregation.
 """
 
 from __future__ import annotations
