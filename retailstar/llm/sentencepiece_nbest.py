@@ -109,7 +109,10 @@ def load_vocabulary(path: str) -> Vocabulary:
 def segment(vocabulary: Vocabulary, chunk: str, n: int) -> list[tuple[int, list[int]]]:
     """The n best (score, piece ids) of one chunk, best first; fewer if there are fewer.
 
-    Of equally good segmentations, the one whose last pieces start earlier comes first.
+    Of several best segmentations, the one whose last pieces start earlier comes first.
+    Among equal costs the search follows the newest path.  As the forward scores are exact,
+    that path leads straight to a result, so the work is linear in the length of the chunk
+    even where repeated characters give very many equally good segmentations.
     """
     if chunk in ("\n", SPACE):
         spelled = [vocabulary.byte_ids[b] for b in chunk.encode()]
@@ -142,8 +145,8 @@ def segment(vocabulary: Vocabulary, chunk: str, n: int) -> list[tuple[int, list[
                 path = path[1]
             found.append((-cost, ids))
             continue
-        for start, score, piece in arriving[at]:
-            heapq.heappush(agenda, (-(best[start] + score + behind), next(order), start, behind + score, (piece, path)))
+        for start, score, piece in reversed(arriving[at]):
+            heapq.heappush(agenda, (-(best[start] + score + behind), -next(order), start, behind + score, (piece, path)))
     return found
 
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from retailstar.llm import decontamination, language, line_templates, revisits
+from retailstar.llm import decontamination, language, line_templates, revisits, sentencepiece_nbest
 from retailstar.llm.shards import cut_positions
 from tests.conftest import data_dir
 from tests.llm.odd_rows import texts
@@ -86,3 +86,11 @@ def test_latest_earlier_response_by_looking_at_all(spark):
     frame = spark.createDataFrame(rows, "record_id long, url string, at long, status int, headers map<string,string>")
     found = revisits.resolve_revisits(frame.withColumn("captured_at", F.timestamp_seconds("at"))).collect()
     assert {r.record_id: r.original_id for r in found} == expected
+
+
+def test_long_word_with_equally_good_segmentations():
+    pieces = {"▁": (0, -1), "x": (1, -1), "xx": (2, -2)}  # every segmentation scores the same
+    vocabulary = sentencepiece_nbest.Vocabulary(pieces, list(range(3, 259)), -9, [b" ", b"x", b"xx", *(bytes([i]) for i in range(256))])
+    found = sentencepiece_nbest.segment(vocabulary, " " + "x" * 20_000, 3)
+    assert [score for score, _ in found] == [-20_001] * 3 and len({tuple(ids) for _, ids in found}) == 3
+    assert all(b"".join(vocabulary.surface[i] for i in ids) == b" " + b"x" * 20_000 for _, ids in found)
