@@ -59,7 +59,8 @@ def _digests(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, digest) of every known licence text and notice."""
     files = [f for f in resources.files("retailstar.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
-    texts = [(f.name.removesuffix(".txt"), f.read_text()) for f in files] + [(name, text) for name, own in NOTICES.items() for text in own]
+    # Behind a "~" stands which wording of the licence a file has.
+    texts = [(f.name.removesuffix(".txt").partition("~")[0], f.read_text(encoding="utf-8")) for f in files] + [(name, text) for name, own in NOTICES.items() for text in own]
     known = spark.createDataFrame(sorted(texts), "license string, text string")
     return known.select("license", F.explode(_digests(F.col("text"))).alias("d")).where("d.scope = 'document'").select("license", "d.digest").distinct()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 import pyarrow as pa
 import pytest
 
@@ -46,6 +48,13 @@ def test_license_spellings(spark):
     assert {tuple(r) for r in licenses.find_licenses(docs).collect()} == {(0, "MIT", "document"), (1, "all-rights-reserved", "line")}
 
 
+def test_full_license_texts(spark):
+    files = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in resources.files("retailstar.llm").joinpath("license_texts").iterdir()}
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(files)
+    found = licenses.find_licenses(texts(spark, *files.values())).where("scope = 'document'").collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name.partition("~")[0]) for i, name in enumerate(files)}
+
+
 def test_revisits(spark):
     page = [(1, "http://A.example/x/", 10, 200, {"ETag": "a", "Content-Type": "t"}), (2, "https://a.example/x#top", 20, 304, {"etag": "a", "Date": "d"}),
             (3, "https://a.example/x", 9_000, 304, {"etag": "b"}), (4, "https://a.example/y", 5, 304, None), (5, None, None, 304, {})]
