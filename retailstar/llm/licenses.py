@@ -1,7 +1,7 @@
 """Licences recognised by the digest of their canonical text.
 
 A text is made canonical: lower case, punctuation and line layout removed, copyright
-lines left out, and equivalent spellings made one.  Its digest is then looked up among the
+statements left out, and equivalent spellings made one.  Its digest is then looked up among the
 digests of known licences with one hash join.  Two kinds of entire texts are looked up: the
 document as a whole, and each of its lines, since a document mostly states its licence in
 a line of its own.
@@ -37,23 +37,42 @@ NOTICES = {
 }
 #: Spellings that mean the same in a licence.
 SPELLINGS = {"licence": "license", "sub license": "sublicense", "non infringement": "noninfringement", "merchantibility": "merchantability"}
+#: Stands for a copyright mark at the start of a line; a character without a meaning of its own.
+_MARKED = "\ue000"
+#: How notices and texts without a title begin: there a copyright statement ends, wherever its holder has full stops.
+_OPENING = r"\b(?:all rights reserved|(?:released|licensed) under|this work is licensed|spdx-license|permission (?:is hereby|to use)|redistribution and use)"
+#: A mark with years or a second mark is a statement up to an opening or the line's end; a mere word "copyright" only before an opening.
+_STATEMENT = (
+    rf"{_MARKED}(?:(?:(?:copyright\s*)?(?:©|\(c\)(?=[\s,:]*[\d<\[{{]))|copyright\s*(?:\(c\)|(?=[\s,:]*[\d<\[{{])))[^\n]*?(?={_OPENING}|\n|\z)"
+    rf"|[^\n]*?(?={_OPENING}))"
+)
 
 
 def _canonical_lines(text: Column) -> Column:
-    """The canonical lines of a text, without empty ones."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n©]*(?:copyright|\(c\)|©)[^\n]*$", "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
+    """The canonical lines of a text.  Those that started with a copyright mark start with ``_MARKED``, with two for a statement."""
+    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n©]*(?=copyright|\(c\)|©)", _MARKED)
+    plain = F.regexp_replace(plain, _STATEMENT, _MARKED * 2)
+    plain = F.regexp_replace(plain, rf"[^\p{{L}}\p{{N}}\n{_MARKED}]+", " ")
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
-    return F.array_remove(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), "")
+    return F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
 
 
 def _digests(text: Column) -> Column:
-    """(scope, digest) of the whole text and of each different line; none without words."""
-    whole = lambda lines: F.array(F.struct(F.lit("document").alias("scope"), F.sha2(F.array_join(lines, " "), 256).alias("digest")))
-    each = lambda lines: F.transform(F.array_distinct(lines), lambda line: F.struct(F.lit("line").alias("scope"), F.sha2(line, 256).alias("digest")))
-    both = F.transform(F.array(_canonical_lines(text)), lambda lines: F.when(F.size(lines) > 0, F.concat(whole(lines), each(lines))))
-    return both[0]
+    """(scope, digest) of the whole text and of each different line; none without words.
+
+    The whole text counts without its copyright statements; without their lines, since "All
+    rights reserved." may follow them in a text of any licence; and without every line that
+    starts with a copyright mark, since a statement may lack years.
+    """
+    digests = lambda scope, own: F.transform(F.array_distinct(own), lambda x: F.struct(F.lit(scope).alias("scope"), F.sha2(x, 256).alias("digest")))
+    filled = lambda own: F.array_remove(own, "")
+    left = lambda lines: filled(F.transform(lines, lambda line: F.trim(F.replace(line, F.lit(_MARKED), F.lit(" ")))))
+    whole = lambda lines: F.array_join(left(lines), " ")
+    without = lambda lines, mark: F.filter(lines, lambda line: ~line.startswith(mark))
+    wholes = lambda lines: filled(F.array(whole(lines), whole(without(lines, _MARKED * 2)), whole(without(lines, _MARKED))))
+    both = lambda lines: F.concat(digests("document", wholes(lines)), digests("line", left(lines)))
+    return F.transform(F.array(_canonical_lines(text)), both)[0]
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

@@ -55,6 +55,22 @@ def test_full_license_texts(spark):
     assert {(r.doc_id, r.license) for r in found} == {(i, name.partition("~")[0]) for i, name in enumerate(files)}
 
 
+def test_notices_behind_copyright_statements(spark):
+    statements = ["Copyright 2024 Acme.", "(c) 2023 Acme, Inc. and others.", "# © J. R. Smith 2020 -", "Copyright (c) 2019-2021 Ann", "Copyright Acme Ltd."]
+    notices = [(name, notice) for name, own in licenses.NOTICES.items() for notice in own]
+    cases = [(name, f"Some words.\n{statement} {notice}") for statement in statements for name, notice in notices]
+    found = licenses.find_licenses(texts(spark, *(text for _, text in cases), "Copyright 2024 Acme.", "Copyright notice")).collect()
+    assert {tuple(r) for r in found} == {(i, name, "line") for i, (name, _) in enumerate(cases)}
+
+
+def test_full_text_with_other_line_breaks(spark):
+    text = resources.files("retailstar.llm").joinpath("license_texts", "MIT.txt").read_text(encoding="utf-8")
+    wrapped = text.replace(" copyright notice", "\ncopyright notice")
+    docs = texts(spark, wrapped, f"Copyright 2024 Acme. All rights reserved.\n{wrapped}", f"Copyright (c) 2020 Dr. Ann {text}", f"Copyright Ann\n{text}")
+    found = licenses.find_licenses(docs).where("license = 'MIT'").collect()
+    assert {(r.doc_id, r.scope) for r in found} == {(i, "document") for i in range(4)}
+
+
 def test_revisits(spark):
     page = [(1, "http://A.example/x/", 10, 200, {"ETag": "a", "Content-Type": "t"}), (2, "https://a.example/x#top", 20, 304, {"etag": "a", "Date": "d"}),
             (3, "https://a.example/x", 9_000, 304, {"etag": "b"}), (4, "https://a.example/y", 5, 304, None), (5, None, None, 304, {})]
