@@ -32,13 +32,21 @@ from retailstar.llm.common import stored
 
 #: Tokens that lead to a leaf, besides the number of tokens.
 LEADING = 2
-#: Documents that must share a template before its lines are dropped.
+#: Documents that must share a template before its lines are dropped, unless it is long.
 MIN_DOCUMENTS = 10
 #: Fixed tokens without which a half-varying template is no template.
 MIN_FIXED = 8
+#: Fixed tokens with which a template recurs from two documents on: so long a passage is no coincidence.
+LONG = 50
 _DIGIT = re.compile("[0-9]")
 
 
+def _key(prefix: str, tokens: list[str], seed: int) -> int:
+    """The key of a template, odd if it has at least ``LONG`` fixed tokens."""
+    long = len(tokens) >= LONG and len(tokens) - tokens.count("<*>") >= LONG
+    return xxhash.xxh64_intdigest(prefix + " ".join(tokens), seed) & ~1 | long
+
+
 def templates(line: str) -> list[int]:
     """The keys of a line's templates; none for a line without tokens."""
     tokens = line.split()
@@ -46,12 +54,12 @@ def templates(line: str) -> list[int]:
         return []
     if _DIGIT.search(line):
         tokens = ["<*>" if _DIGIT.search(token) else token for token in tokens]
-    n, key = len(tokens), xxhash.xxh64_intdigest
-    keys = [key(" ".join(tokens))]
+    n = len(tokens)
+    keys = [_key("", tokens, 0)]
     if n >= 2 * (MIN_FIXED - LEADING) + LEADING:
         half = (n + LEADING) // 2
-        keys.append(key(f"{n} {' '.join(tokens[:half])}", 1))
-        keys.append(key(f"{n} {' '.join(tokens[:LEADING] + tokens[half:])}", 2))
+        keys.append(_key(f"{n} ", tokens[:half], 1))
+        keys.append(_key(f"{n} ", tokens[:LEADING] + tokens[half:], 2))
     return keys
 
 
@@ -83,8 +91,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_colu
     keyed = stored(_keyed_lines(rows), "line-templates")
     first = F.min(F.struct("id", "line")).alias("first")
     per_document = keyed.groupBy("key", "id").agg(F.min("line").alias("line"))
+    enough = F.when(F.col("key").bitwiseAND(1) == 1, min(2, min_documents)).otherwise(min_documents)
     common = stored(
-        per_document.groupBy("key").agg(F.count("*").alias("n"), first).where(F.col("n") >= min_documents).select("key", "first"),
+        per_document.groupBy("key").agg(F.count("*").alias("n"), first).where(F.col("n") >= enough).select("key", "first"),
         "recurring-templates",
     )
     dropped = keyed.join(common, "key").where(F.struct("id", "line") != F.col("first"))

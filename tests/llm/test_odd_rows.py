@@ -38,6 +38,12 @@ def test_recurring_line_stays_once(spark):
     assert [i for i, text in left.items() if "Posted" in text] == [0] and all("Own words" in text for text in left.values())
 
 
+def test_long_passage_of_two_documents(spark):
+    passage = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "klmnopq")
+    docs = texts(spark, f"One\n{passage}\nshort line", f"Two\n{passage}\nshort line", "Three")
+    assert [r.text for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()] == [f"One\n{passage}\nshort line", "Two\nshort line", "Three"]
+
+
 def test_smallest_capacity():
     assert cut_positions([4, 1, 1, 4, 2], 3) == (5, [2, 4, 5])
     assert cut_positions([0, 9, 0], 2)[0] == 9
