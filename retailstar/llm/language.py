@@ -10,8 +10,8 @@ Evidence, combined by Bayes' rule for each document:
   about a host, so its shares are smoothed towards those of its address suffix, and the
   suffix's towards those of all documents.
 
-The text model is fitted on about ``SAMPLE`` documents with a declared language, chosen by
-their text's hash.  Scores, and the counts by host and suffix, cover all documents.
+The text model is fitted on about ``SAMPLE`` different texts of each declared language, chosen
+by their hash, so neither a large language nor a much copied text displaces a small language.  Scores, and the counts by host and suffix, cover all documents.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.common import stored
 
-SAMPLE = 20_000
+SAMPLE = 5_000
 #: Different values that a three-byte sequence is hashed to.
 BUCKETS = 1 << 14
 EVIDENCE = 60
@@ -34,8 +34,11 @@ EVIDENCE = 60
 DECLARED_RIGHT = 0.9
 #: Documents that the next wider level counts as, when it smooths a host or a suffix.
 SMOOTHING = 10.0
-#: A language must be declared in at least this share of the sample.
+#: A language must be declared by this many documents, or by this share of them if that is less.
+MIN_DOCUMENTS = 20
 MIN_SHARE = 0.001
+#: Ranges of hashes that the choice of texts tells apart.
+HASHES = 1 << 40
 
 
 def _sequences(text: str) -> np.ndarray:
@@ -54,30 +57,43 @@ def fit_text_model(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np
     ``docs`` has the columns text and declared.  Without any declared language there is
     the single language ``und``.
     """
-    known = docs.where("text is not null and declared is not null").select("text", "declared")
-    share = sample / max(known.count(), 1)
-    chosen = known if share >= 1 else known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = docs.where("text is not null and declared is not null").select("declared", "text", F.xxhash64("text").alias("hash"))
+    enough = min(MIN_DOCUMENTS, MIN_SHARE * known.count())
+    sizes = known.groupBy("declared", "hash").count().groupBy("declared").agg(F.sum("count").alias("documents"), F.count("*").alias("texts"))
+    shares = {row.declared: min(sample / row.texts, 1) for row in sizes.where(F.col("documents") >= enough).collect()}
+    if not shares:
+        return ["und"], np.zeros((1, BUCKETS), np.float32)
+    below = F.create_map(*(F.lit(x) for language, share in shares.items() for x in (language, int(share * HASHES))))
+    chosen = known.where(F.pmod("hash", F.lit(HASHES)) < below[F.col("declared")])
+
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # no more than the chosen texts, however many copies they have
+        for batch in batches:
+            new = []
+            for at, key in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
+                if key not in seen:
+                    seen.add(key)
+                    new.append(at)
+            yield batch.take(pa.array(new, pa.int64()))
+
+    different = chosen.mapInArrow(once, chosen.schema).dropDuplicates(["declared", "hash"]).select("text", "declared")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, language in zip(*batch.columns, strict=True):
-                own = totals.setdefault(language.as_py(), np.zeros(BUCKETS + 1, np.int64))
-                own[:BUCKETS] += np.bincount(_sequences(text.as_py()), minlength=BUCKETS)
-                own[BUCKETS] += 1
+                own = totals.setdefault(language.as_py(), np.zeros(BUCKETS, np.int64))
+                own += np.bincount(_sequences(text.as_py()), minlength=BUCKETS)
         for language, own in totals.items():
             at = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(at)), pa.array(at, pa.int32()), pa.array(own[at])], ["language", "bucket", "n"])
 
-    counts = chosen.mapInArrow(count, "language string, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    table: dict[str, np.ndarray] = {}
+    counts = different.mapInArrow(count, "language string, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
+    languages = sorted(shares)
+    table = {language: np.full(BUCKETS, 0.5) for language in languages}
     for row in counts.collect():  # languages times BUCKETS at most, whatever the input
-        table.setdefault(row.language, np.zeros(BUCKETS + 1))[row.bucket] = row.n
-    documents = sum(own[BUCKETS] for own in table.values())
-    languages = sorted(language for language, own in table.items() if own[BUCKETS] >= MIN_SHARE * documents)
-    if not languages:
-        return ["und"], np.zeros((1, BUCKETS), np.float32)
-    seen = np.array([table[language][:BUCKETS] for language in languages]) + 0.5
+        table[row.language][row.bucket] += row.n
+    seen = np.array([table[language] for language in languages])
     return languages, np.log(seen / seen.sum(1, keepdims=True)).astype(np.float32)
 
 

@@ -6,6 +6,7 @@ from importlib import resources
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from retailstar.llm import decontamination, language, licenses, line_templates, revisits, shards
 from retailstar.llm.shards import cut_positions
@@ -44,6 +45,15 @@ def test_long_passage_of_two_documents(spark):
     assert [r.text for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()] == [f"One\n{passage}\nshort line", "Two\nshort line", "Three"]
 
 
+def test_rare_language_in_a_large_corpus(spark):
+    # Made-up languages: one with many documents, a third of them copies, and one with few.
+    word = lambda letters: F.translate(F.hex(F.xxhash64("id")), "0123456789ABCDEF", letters)
+    large = spark.range(40_000).select(F.concat(F.lit("the house and the garden "), F.when(F.col("id") % 3 > 0, word("etaoinshrdluetao")).otherwise("")).alias("text"), F.lit("large").alias("lang"))
+    rare = spark.range(25).select(F.concat(F.lit("zyk wüx qov jyz kywüq "), word("zykwüxqvjzykwüxq")).alias("text"), F.lit("rare").alias("lang"))
+    found = language.identify_language(large.union(rare).withColumn("source", F.lit("host")))
+    assert {tuple(r) for r in found.groupBy("lang", "language").count().collect()} == {("large", "large", 40_000), ("rare", "rare", 25)}
+
+
 def test_smallest_capacity():
     assert cut_positions([4, 1, 1, 4, 2], 3) == (5, [2, 4, 5])
     assert cut_positions([0, 9, 0], 2)[0] == 9
