@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import decontamination, language, licenses, line_templates, pii, sentencepiece_nbest, shards, simhash, weak_quality
+from retailstar.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_templates,
+    manifest,
+    ngram_join,
+    pii,
+    sentencepiece_nbest,
+    shards,
+    simhash,
+    weak_quality,
+)
 from retailstar.llm.common import read_table
 
 
@@ -75,3 +87,25 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that documents are or state."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of different shingles and the smallest document it is linked to."""
+    found = ngram_join.similar_documents(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf, roots and proof, checked against a copy with some changed rows.
+
+    In the copy, ``n_chars`` is one higher where 7 divides the checksum of the id.  ``verified`` is
+    false exactly for the rows that this changed.
+    """
+    docs = read_table(spark, folder, "documents")
+    leaf = lambda n_chars: manifest.sha256(manifest.encoded(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")))
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False)) & F.col("n_chars").isNotNull()
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(changed, leaf(F.col("n_chars") + 1)).alias("changed"))
+    proven = manifest.merkle_proofs(leaves, "lang", "doc_id")
+    folded = manifest.folded_root(F.coalesce("changed", "leaf"), F.col("before"), F.col("after")).alias("folded_root")
+    out = proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("before"), F.col("after")).alias("proof_sha256"), folded)
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
