@@ -13,6 +13,7 @@ from retailstar.llm import (
     manifest,
     ngram_join,
     pii,
+    ranked_search,
     sentencepiece_nbest,
     shards,
     simhash,
@@ -109,3 +110,8 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     folded = manifest.folded_root(F.coalesce("changed", "leaf"), F.col("before"), F.col("after")).alias("folded_root")
     out = proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("before"), F.col("after")).alias("proof_sha256"), folded)
     return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents with the highest lexical score for each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 50)
