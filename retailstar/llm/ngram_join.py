@@ -10,8 +10,11 @@ more, and links chain.  Documents with equal sets count as one set.  The search
    at least one of their rarest shingles, a fifth of the set and one more.  These are the cells
    (shingle, group) of a sparse matrix, in which a large group of near copies counts once.
 3. *Bound.*  A set that meets another group in a cell can only be linked to a member if the union
-   of the group's shingles holds four fifths of its own.  The smaller of two groups asks the larger.
-4. *Opened groups.*  Only the blocks of groups that pass the bound are read and compared set by set.
+   of the group's shingles holds four fifths of its own.  Unions are stored as bitmaps: every bit of
+   a set that its bitmap lacks stands for a shingle that the union lacks.  The smaller of two groups
+   asks the larger.
+4. *Opened groups.*  Only groups that pass the bound are read and compared set by set, in blocks, so
+   that no task handles a large group alone.
 
 The most frequent shingles rank last among a set's, so that a passage shared by very many documents
 brings together only those that consist of it.  Shingles are compared by 64-bit hashes.
@@ -28,45 +31,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.common import stored
+from retailstar.llm.shingles import shingle_sets
 from retailstar.llm.simhash import smallest_reachable
 
-SHINGLE_WORDS = 5
 #: Shingles that one task compares with each other at a time, and those of a block of an opened group.
-BLOCK_SHINGLES = 1 << 18
+BLOCK_SHINGLES = 1 << 16
 #: Shingles counted together when looking for frequent ones.
 COUNTED_TOGETHER = 1 << 22
 #: The frequent shingles that every task knows; the bound of what is broadcast (16 MB).
 MOST_FREQUENT = 1 << 20
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Numbers of 64 bits in a bitmap of shingles.  Sets of some thousand shingles fill it up; their groups are always opened.
+BITMAP = 32
+#: Sets of an opened group that one task compares with a set that asks.
+GROUP_BLOCK = 256
 _OTHER_ORDER = np.uint64(0xBF58476D1CE4E5B9)
 
 
-class _WordHashes(dict):
-    """Hashes of words, computed at the first look."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 20:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
-def shingle_set(text: str | None, known: dict | None = None) -> np.ndarray:
-    """The sorted hashes of a text's different five-word shingles.
-
-    A-Z count as a-z.  A text with fewer words is one shingle; one without words has none.
-    """
-    words = (text or "").encode().lower().split()
-    known = _WordHashes() if known is None else known
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    if not len(hashes):
-        return hashes
-    width = min(SHINGLE_WORDS, len(hashes))
-    rolled = np.full(len(hashes) - width + 1, width, np.uint64)
-    for at in range(width):
-        rolled = (rolled ^ hashes[at : at + len(rolled)]) * _MIX
-        rolled ^= rolled >> np.uint64(29)
-    return np.unique(rolled)
+def _texts(column: pa.Array) -> list[bytes | None]:
+    return column.cast(pa.binary()).to_pylist()
 
 
 def _digest(found: np.ndarray) -> int:
@@ -74,29 +56,37 @@ def _digest(found: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))
 
 
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """A set's bitmap: the first bits of each shingle say which bit it sets."""
+    bits = np.zeros(64 * BITMAP, np.uint8)
+    bits[found >> np.uint64(64 - (64 * BITMAP - 1).bit_length())] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _sets(docs: DataFrame) -> DataFrame:
-    """(id, n, set, keys): the size and digest of every row's shingle set, and its two group keys.
+    """(id, n, set, keys, bits): the size and digest of every row's shingle set, its two group keys and its bitmap.
 
-    Rows without words have no set and no keys.
+    Rows without words have no set, keys and bitmap.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
         for batch in batches:
-            sizes, digests, keys = [], [], []
-            for text in batch.column(1):
-                found = shingle_set(text.as_py(), known)
+            sizes, digests, keys, bits = [], [], [], []
+            for found in shingle_sets(_texts(batch.column(1))):
                 sizes.append(len(found))
                 if len(found):
                     digests.append(_digest(found))
                     keys.append([found[0].astype(np.int64), (found * _OTHER_ORDER).min().astype(np.int64)])
+                    bits.append(bitmap(found))
                 else:
                     digests.append(None)
                     keys.append(None)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "set", "keys"])
+                    bits.append(None)
+            longs = pa.list_(pa.int64())
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(keys, longs), pa.array(bits, longs)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "set", "keys", "bits"])
 
-    return docs.mapInArrow(scan, "id long, n long, set long, keys array<long>")
+    return docs.mapInArrow(scan, "id long, n long, set long, keys array<long>, bits array<long>")
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +97,7 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, waiting, held, seen = _WordHashes(), [], 0, set()
+        waiting, held, seen = [], 0, set()
 
         def repeated() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(waiting), return_counts=True)
@@ -116,9 +106,8 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             return pa.RecordBatch.from_arrays(columns, ["shingle", "n"])
 
         for batch in batches:
-            for text in batch.column(1):
-                found = shingle_set(text.as_py(), known)
-                digest = hash(found.tobytes())
+            for found in shingle_sets(_texts(batch.column(1))):
+                digest = _digest(found)
                 if digest not in seen:
                     seen.add(digest)
                     waiting.append(found)
@@ -144,14 +133,25 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], known.column("n").to_numpy()[order]
 
 
-def rarest(found: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The rarest shingles of a set: one more than a linked set can lack."""
-    wanted = len(found) - (4 * len(found) + 4) // 5 + 1
-    if not len(frequent):
-        return found[:wanted]
-    at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
-    often = np.where(frequent[at] == found, counts[at], 0)
-    return found[np.lexsort((found, often))[:wanted]]
+class Rarity:
+    """Ranks the shingles of a set, the rarest first."""
+
+    def __init__(self, frequent: np.ndarray, counts: np.ndarray):
+        self.frequent, self.counts = frequent, counts
+        # Most shingles are not frequent, which their first bits show without a search.
+        self.possible = np.zeros(1 << 24, bool)
+        self.possible[frequent >> np.uint64(40)] = True
+
+    def rarest(self, found: np.ndarray) -> np.ndarray:
+        """The rarest shingles of a set: one more than a linked set can lack."""
+        wanted = len(found) - (4 * len(found) + 4) // 5 + 1
+        often = np.zeros(len(found), np.int64)
+        maybe = np.flatnonzero(self.possible[found >> np.uint64(40)])
+        if len(maybe):
+            at = np.minimum(np.searchsorted(self.frequent, found[maybe]), len(self.frequent) - 1)
+            often[maybe] = np.where(self.frequent[at] == found[maybe], self.counts[at], 0)
+        rare = found[often == 0]
+        return rare[:wanted] if len(rare) >= wanted else found[np.argsort(often, kind="stable")[:wanted]]
 
 
 def _cells(docs: DataFrame) -> DataFrame:
@@ -159,17 +159,16 @@ def _cells(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_frequent(docs))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = _WordHashes(), set()
+        rarity, seen = Rarity(*shared.value), set()
         for batch in batches:
             cells, sets = [], []
-            for text in batch.column(1):
-                found = shingle_set(text.as_py(), known)
+            for found in shingle_sets(_texts(batch.column(1))):
                 digest = _digest(found)
                 if len(found) and digest not in seen:  # copies within a task give their cells once
                     if len(seen) > 1 << 18:
                         seen.clear()
                     seen.add(digest)
-                    cells.append(rarest(found, *shared.value))
+                    cells.append(rarity.rarest(found))
                     sets.append(np.full(len(cells[-1]), digest, np.int64))
             if cells:
                 columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (cells, sets)]
@@ -185,9 +184,8 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
         for batch in batches:
-            found = [shingle_set(text.as_py(), known) for text in batch.column("text")]
+            found = shingle_sets(_texts(batch.column("text")))
             pairs = [(wanted, own) for wanted, own in zip(batch.column("set").to_pylist(), found, strict=True) if _digest(own) == wanted]
             if pairs:
                 ends = np.cumsum([0, *(len(own) for _, own in pairs)], dtype=np.int32)
@@ -263,6 +261,11 @@ def _likely_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "high long, low long")
 
 
+def _lacking(bits: Column, other: Column) -> Column:
+    """How many bits of one bitmap another lacks, which is at most the number of shingles it lacks."""
+    return sum((F.bit_count(bits[i].bitwiseAND(F.bitwise_not(other[i]))) for i in range(BITMAP)), F.lit(0))
+
+
 def _alike(left: Column, right: Column) -> Column:
     both = F.size(F.array_intersect(left, right))
     return 5 * both >= 4 * (F.size(left) + F.size(right) - both)
@@ -274,39 +277,36 @@ def _links_between_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame) -
     ``groups`` has (set, group) for the sets that are in a group with others.
     """
     cells = stored(_cells(docs), "group-cells")
-    met = cells.groupBy("shingle").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a <> b").select("shingle")
+    met = cells.groupBy("shingle").count().where("count > 1").select("shingle")
+    # Every set with its group, which is the set itself where it is alone.
     member = F.coalesce("group", "set").alias("group")
-    sizes = groups.groupBy("group").agg(F.count("*").alias("members"))
-    matrix = stored(
-        cells.join(met, "shingle")
-        .join(groups, "set", "left")
-        .select("shingle", "set", member)
-        .distinct()
-        .join(sizes, "group", "left")
-        .select("shingle", "set", "group", F.coalesce("members", F.lit(1)).alias("members")),
-        "group-matrix",
-    )
+    grouped = stored(sets.join(groups, "set", "left").select("set", "id", "n", "bits", member), "grouped-sets")
+    union = F.array(*(F.bit_or(F.col("bits")[i]) for i in range(BITMAP))).alias("union")
+    unions = grouped.groupBy("group").agg(F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"), union)
+    unions = stored(unions, "group-unions")
+
+    matrix = cells.join(met, "shingle").join(grouped.select("set", "group"), "set").select("shingle", "set", "group").distinct()
+    matrix = stored(matrix.join(unions.select("group", "members"), "group"), "group-matrix")
     theirs = matrix.select("shingle", F.col("group").alias("other"), F.col("members").alias("others")).distinct()
     smaller = F.struct("members", "group") < F.struct("others", "other")
-    asked = stored(matrix.join(theirs, "shingle").where(smaller).select("set", "other").distinct(), "asked-groups")
-
-    others = asked.select(F.col("other").alias("group")).distinct()
-    inside = groups.join(others, "group", "left_semi").select("set", "group")
-    alone = others.join(groups.select("group").distinct(), "group", "left_anti").select(F.col("group").alias("set"), "group")
-    members = inside.unionByName(alone)
-    needed = members.select("set").union(asked.select("set")).distinct()
-    shown = stored(_shingles_of(docs, sets.join(needed, "set", "left_semi")), "shown-sets")
-
-    held = members.join(shown, "set")
-    totals = held.groupBy("group").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
-    opened = stored(held.join(totals, "group").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks"))).drop("blocks"), "group-members")
-    union = F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union")
-    unions = stored(opened.groupBy("group", "block").agg(union), "group-unions")
-    asking = asked.join(shown.withColumnRenamed("shingles", "own"), "set").select("set", "own", F.col("other").alias("group"))
-    enough = 5 * F.size(F.array_intersect("own", "union")) >= 4 * F.size("own")
-    qualified = stored(asking.join(unions, "group").where(enough).select("set", "own", "group", "block"), "qualified-groups")
-    inner = opened.withColumnRenamed("set", "partner")
-    found = qualified.join(inner, ["group", "block"]).where(_alike(F.col("own"), F.col("shingles")))
+    asked = matrix.join(theirs, "shingle").where(smaller).select("set", F.col("other").alias("group")).distinct()
+    asking = stored(asked, "asked-groups").join(grouped.select("set", "n", "bits"), "set").join(unions, "group")
+    missing = _lacking(F.col("bits"), F.col("union"))
+    enough = (5 * missing <= F.col("n")) & (5 * F.col("n") >= 4 * F.col("least")) & (4 * F.col("n") <= 5 * F.col("most"))
+    blocks = F.ceil(F.col("members") / GROUP_BLOCK).alias("blocks")
+    qualified = stored(asking.where(enough).select("set", "group", blocks), "qualified-groups")
+
+    inside = grouped.join(qualified.select("group", "blocks").distinct(), "group").select("set", "group", "blocks")
+    needed = inside.select("set").union(qualified.select("set")).distinct()
+    shown = stored(_shingles_of(docs, sets.join(needed, "set", "left_semi")).join(grouped.select("set", "bits"), "set"), "shown-sets")
+    block = F.pmod(F.xxhash64("set"), "blocks").alias("block")
+    opened = inside.select("set", "group", block).join(shown, "set").select("group", "block", F.struct("set", "bits", "shingles").alias("member"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    own = qualified.select("set", "group", every).join(shown, "set")
+    differing = _lacking(F.col("bits"), F.col("member.bits")) + _lacking(F.col("member.bits"), F.col("bits"))
+    near = 9 * differing <= F.size("shingles") + F.size("member.shingles")
+    met = own.join(stored(opened, "opened-groups"), ["group", "block"]).withColumn("partner", F.col("member.set"))
+    found = met.where(F.when(near, _alike(F.col("shingles"), F.col("member.shingles"))))
     return found.select(F.greatest("set", "partner").alias("high"), F.least("set", "partner").alias("low"))
 
 
@@ -322,7 +322,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     known = rows.where("id is not null and text is not null")
     kept = every.where("id is not null and set is not null")
     # One row stands for all with the same set.
-    sets = stored(kept.groupBy("set").agg(F.min(F.struct("id", "n", "keys")).alias("first")).select("set", "first.*"), "different-sets")
+    sets = stored(kept.groupBy("set").agg(F.min(F.struct("id", "n", "keys", "bits")).alias("first")).select("set", "first.*"), "different-sets")
     # A repeated row can meet itself.
     likely = stored(_likely_links(known, sets).where("high <> low").distinct(), "likely-links")
     followers = stored(smallest_reachable(likely).select(F.col("id").alias("set"), F.col("component").alias("group")), "set-followers")
