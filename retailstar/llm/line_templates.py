@@ -1,20 +1,19 @@
 """Removes lines whose template recurs across documents.
 
-Lines are parsed as a log parser does, by a tree of fixed depth: the number of tokens,
-then the leading tokens, choose a leaf.  Within a leaf the fields that vary between
-lines are left out of the template in three ways, and a line is dropped if any of its
-templates recurs:
+Lines are parsed as a log parser does, by a tree of fixed depth: the number of words, the leading
+words and a third of the other words choose a leaf.  Words that hold a digit are variable fields from
+the start.  In the lines of a leaf, a position at which no word stands in more than half of the
+different lines is a variable field too.  The others are the leaf's template, if
 
-* fields that hold a digit vary in every template;
-* the tokens behind the leading ones are cut in two halves.  Lines that agree in one
-  half share a template in which the other half varies, provided that the fixed tokens
-  are many enough to tell a template from a common phrase.
+* it leaves out two words or a fifth of the line at most, and
+* it fixes three words at least.
 
-This gives the same templates in whatever order the lines come, so each is a key that
-Spark counts with partial sums before the shuffle, however common a line is.
+A line belongs to the template that it fits in the leaf with the most documents.  It is dropped if its
+template is found in ``MIN_DOCUMENTS`` documents, or if it is equal in so many but for fields
+with digits.  Equal lines of ``LONG`` words and more are dropped from two documents on.
 
-The first document with a template (smallest id, then its first such line) keeps its
-line, so text that only exists as copies is not lost.
+The first line with a template (smallest document id, then line) always stays.  So each dropped line
+has a kept one that differs in variable fields only, and no other text is lost.
 """
 
 from __future__ import annotations
@@ -30,55 +29,101 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.common import stored
 
-#: Tokens that lead to a leaf, besides the number of tokens.
+#: Words that lead to a leaf, besides the number of words.
 LEADING = 2
 #: Documents that must share a template before its lines are dropped, unless it is long.
 MIN_DOCUMENTS = 10
-#: Fixed tokens without which a half-varying template is no template.
-MIN_FIXED = 8
-#: Fixed tokens with which a template recurs from two documents on: so long a passage is no coincidence.
+#: Words that a template fixes at least.
+MIN_FIXED = 3
+#: Fixed words with which equal lines recur from two documents on: so long a passage is no coincidence.
 LONG = 50
 _DIGIT = re.compile("[0-9]")
 
 
-def _key(prefix: str, tokens: list[str], seed: int) -> int:
-    """The key of a template, odd if it has at least ``LONG`` fixed tokens."""
-    long = len(tokens) >= LONG and len(tokens) - tokens.count("<*>") >= LONG
-    return xxhash.xxh64_intdigest(prefix + " ".join(tokens), seed) & ~1 | long
+def _words(line: str) -> list[str]:
+    words = line.split()
+    return ["<*>" if _DIGIT.search(word) else word for word in words] if _DIGIT.search(line) else words
 
 
-def templates(line: str) -> list[int]:
-    """The keys of a line's templates; none for a line without tokens."""
-    tokens = line.split()
-    if not tokens:
+def line_key(words: list[str]) -> int:
+    """The key of a line without its fields with digits, odd if it has at least ``LONG`` other words."""
+    long = len(words) >= LONG and len(words) - words.count("<*>") >= LONG
+    return xxhash.xxh64_intdigest(" ".join(words)) & ~1 | long
+
+
+def leaves(words: list[str]) -> list[int]:
+    """The leaves of a line: one for each third of the words behind the leading ones."""
+    n = len(words)
+    if n <= MIN_FIXED:
         return []
-    if _DIGIT.search(line):
-        tokens = ["<*>" if _DIGIT.search(token) else token for token in tokens]
-    n = len(tokens)
-    keys = [_key("", tokens, 0)]
-    if n >= 2 * (MIN_FIXED - LEADING) + LEADING:
-        half = (n + LEADING) // 2
-        keys.append(_key(f"{n} ", tokens[:half], 1))
-        keys.append(_key(f"{n} ", tokens[:LEADING] + tokens[half:], 2))
-    return keys
+    rest = n - LEADING
+    cuts = [LEADING + rest * third // 3 for third in range(4)]
+    lead = f"{n} {' '.join(words[:LEADING])} "
+    return [xxhash.xxh64_intdigest(lead + " ".join(words[cuts[i] : cuts[i + 1]]), i) for i in range(3) if cuts[i] < cuts[i + 1]]
+
+
+def _longs(numbers: list[int]) -> pa.Array:
+    return pa.array(np.array(numbers, np.uint64).view(np.int64))
 
 
 def _keyed_lines(docs: DataFrame) -> DataFrame:
-    """(id, line, key) for every template of every line; ``docs`` has the columns id and text."""
+    """(id, line, key, leaves) for every line with a word; ``docs`` has the columns id and text."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, lines, keys = [], [], []
+            rows, lines, keys, own, cuts = [], [], [], [], [0]
             for row, text in enumerate(batch.column(1)):
                 for at, line in enumerate(text.as_py().split("\n")):
-                    found = templates(line)
-                    rows.extend([row] * len(found))
-                    lines.extend([at] * len(found))
-                    keys.extend(found)
-            signed = pa.array(np.array(keys, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(lines, pa.int32()), signed], ["id", "line", "key"])
+                    words = _words(line)
+                    if words:
+                        rows.append(row)
+                        lines.append(at)
+                        keys.append(line_key(words))
+                        own += leaves(words)
+                        cuts.append(len(own))
+            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(lines, pa.int32()), _longs(keys)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), _longs(own))], ["id", "line", "key", "leaves"])
+
+    return docs.mapInArrow(parse, f"id {docs.schema['id'].dataType.simpleString()}, line int, key long, leaves array<long>")
+
+
+def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(key, words): the hashed words of ``lines`` (id, line, key), read from the texts."""
+    wanted = lines.groupBy("id").agg(F.collect_list(F.struct("line", "key")).alias("lines"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, words = [], []
+            for text, own in zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist(), strict=True):
+                found = text.split("\n")
+                for one in own:
+                    line = _words(found[one["line"]]) if one["line"] < len(found) else []
+                    if line and int(_longs([line_key(line)])[0].as_py()) == one["key"]:  # another text may have the same id
+                        keys.append(one["key"])
+                        words.append(_longs([xxhash.xxh64_intdigest(word) for word in line]).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.list_(pa.int64()))], ["key", "words"])
+
+    return docs.join(wanted, "id").select("text", "lines").mapInArrow(read, "key long, words array<long>").dropDuplicates(["key"])
+
+
+def _fitting(docs: DataFrame, different: DataFrame, min_documents: int) -> DataFrame:
+    """(key, leaf): for each line that fits the template of a leaf the one with the most documents.
 
-    return docs.mapInArrow(parse, f"id {docs.schema['id'].dataType.simpleString()}, line int, key long")
+    ``different`` has one row (key, first, n, leaves) for all equal lines, n of them.
+    """
+    placed = different.select("key", "first", "n", F.explode("leaves").alias("leaf"))
+    large = placed.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("members")).where((F.col("n") >= min_documents) & (F.col("members") > 1))
+    members = stored(placed.select("key", "first", "leaf").join(large, "leaf"), "leaf-members")
+    read = stored(_words_of(docs, members.select("first.id", "first.line", "key").distinct()), "leaf-words")
+    lines = stored(members.select("leaf", "key", "n", "members").join(read, "key"), "leaf-lines")
+
+    counts = lines.select("leaf", "members", F.posexplode("words").alias("at", "word")).groupBy("leaf", "members", "at", "word").count()
+    fixed = counts.where(2 * F.col("count") > F.col("members")).groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "word"))).alias("fixed"))
+    varying = F.size("words") - F.size("fixed")
+    few = (varying <= F.greatest(F.lit(2), F.floor(F.size("words") / 5))) & (F.size("fixed") >= MIN_FIXED)
+    fits = F.forall(F.map_entries("fixed"), lambda field: F.get("words", field["key"]) == field["value"])
+    best = F.max(F.struct("n", "leaf")).alias("best")
+    return lines.join(fixed, "leaf").where(few & fits).groupBy("key").agg(best).select("key", "best.leaf")
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -88,15 +133,22 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_colu
     ids.  Rows that repeat an id count as one document.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
-    keyed = stored(_keyed_lines(rows), "line-templates")
-    first = F.min(F.struct("id", "line")).alias("first")
-    per_document = keyed.groupBy("key", "id").agg(F.min("line").alias("line"))
-    enough = F.when(F.col("key").bitwiseAND(1) == 1, min(2, min_documents)).otherwise(min_documents)
-    common = stored(
-        per_document.groupBy("key").agg(F.count("*").alias("n"), first).where(F.col("n") >= enough).select("key", "first"),
-        "recurring-templates",
+    keyed = stored(_keyed_lines(rows), "keyed-lines")
+    per_document = keyed.groupBy("key", "id").agg(F.min(F.struct("line", "leaves")).alias("own"))
+    first = F.min(F.struct("id", "own.line", "own.leaves")).alias("first")
+    different = stored(
+        per_document.groupBy("key").agg(F.count("*").alias("n"), first).select("key", "n", F.struct("first.id", "first.line").alias("first"), "first.leaves"),
+        "different-lines",
     )
-    dropped = keyed.join(common, "key").where(F.struct("id", "line") != F.col("first"))
+    fitting = stored(_fitting(rows, different, min_documents), "fitting-lines")
+    enough = F.when(F.col("key").bitwiseAND(1) == 1, min(2, min_documents)).otherwise(min_documents)
+    equal = different.where(F.col("n") >= enough).select("key", "first")
+    of_leaf = keyed.join(fitting, "key").groupBy("leaf", "id").agg(F.min("line").alias("line"))
+    alike = of_leaf.groupBy("leaf").agg(F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first")).where(F.col("n") >= min_documents)
+    common = equal.union(fitting.join(alike, "leaf").select("key", "first"))
+    # Where both hold, the first line of the template is the only one to stay.
+    common = stored(common.groupBy("key").agg(F.min("first").alias("first")), "recurring-templates")
+    dropped = keyed.select("id", "line", "key").join(common, "key").where(F.struct("id", "line") != F.col("first"))
     return dropped.groupBy("id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 

@@ -44,27 +44,41 @@ def test_benchmark_items_by_comparing_all(spark):
 
 def test_recurring_lines_by_comparing_all(spark):
     rng = random.Random(3)
-    line = lambda: " ".join(rng.choice(["a", "b", f"n{rng.randint(0, 99)}"]) for _ in range(rng.choice([1, 2, 3, 14])))
-    docs = {i: [line() for _ in range(rng.randint(1, 6))] for i in range(40)}
-
-    def patterns(text: str) -> list[tuple]:
-        tokens = ["<*>" if re.search("[0-9]", t) else t for t in text.split()]
-        halves = [("first", *tokens[:8]), ("second", *tokens[:2], *tokens[8:])] if len(tokens) == 14 else []
-        return [tuple(tokens), *halves]
-
-    places = defaultdict(set)
-    for i, lines in docs.items():
-        for at, text in enumerate(lines):
-            for pattern in patterns(text):
-                places[pattern].add((i, at))
-    common = [own for own in places.values() if len({i for i, _ in own}) >= 5]
-    dropped = {place for own in common for place in own - {min(own)}}
+    names = [f"{a}{b}" for a in "klmnop" for b in "aeiou"]
+    forms = [["Posted", "by", None, "in", None], ["Read", "all", "words", "by", None, "here"], [None] * 6, ["Page", "n7", "of", "n9"], ["one", None]]
+    line = lambda: " ".join(rng.choice(names) if word is None else word for word in rng.choice(forms))
+    docs = {i: [line() for _ in range(rng.randint(1, 6))] for i in range(80)}
     frame = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in docs.items()], "doc_id long, text string")
-    found = line_templates.recurring_lines(frame, min_documents=5).collect()
-    assert {(r.id, at) for r in found for at in r.lines} == dropped and dropped
+    found = {(r.id, at) for r in line_templates.recurring_lines(frame, min_documents=5).collect() for at in r.lines}
+
+    every = {(i, at): text.split() for i, lines in docs.items() for at, text in enumerate(lines)}
+    equal = defaultdict(set)
+    for place, words in every.items():
+        equal[tuple(words)].add(place)
+    expected = {place for own in equal.values() if len({i for i, _ in own}) >= 5 for place in own - {min(own)}}
+    for form in forms[:2]:
+        of_form = {place for place, words in every.items() if words[:2] == form[:2]}
+        expected |= of_form - {min(of_form)}
+    assert found == expected
     assert line_templates.recurring_lines(texts(spark)).collect() == []
 
 
+def test_no_text_is_lost_with_recurring_lines(spark):
+    # Every dropped line has a kept one that differs in two words or a fifth of them at most.
+    rng = random.Random(4)
+    word = lambda: rng.choice("abcdefgh")
+    bases = [[word() for _ in range(rng.choice([4, 5, 9, 20]))] for _ in range(12)]
+    line = lambda: " ".join(word() if rng.random() < 0.1 else own for own in rng.choice(bases))
+    docs = {i: [line() for _ in range(4)] for i in range(150)}
+    frame = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in docs.items()], "doc_id long, text string")
+    dropped = {(r.id, at) for r in line_templates.recurring_lines(frame).collect() for at in r.lines}
+    kept = [text.split() for i, lines in docs.items() for at, text in enumerate(lines) if (i, at) not in dropped]
+    for i, at in dropped:
+        own = docs[i][at].split()
+        assert any(len(own) == len(x) and sum(a != b for a, b in zip(own, x, strict=True)) <= max(2, len(own) // 5) for x in kept)
+    assert len(dropped) > 100
+
+
 def test_languages_of_documents_that_declare_none(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("length(text) > 100 and lang is not null")
     held_out = F.col("doc_id") % 4 == 0

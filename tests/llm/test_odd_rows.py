@@ -34,9 +34,16 @@ def test_benchmark_item_in_a_long_text(spark):
 
 
 def test_recurring_line_stays_once(spark):
-    docs = texts(spark, *(f"Own words of page number {'abcdefghijkl'[i]}\nPosted on day {i}" for i in range(12)))
-    left = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
-    assert [i for i, text in left.items() if "Posted" in text] == [0] and all("Own words" in text for text in left.values())
+    docs = texts(spark, *(f"Own words of page number {'abcdefghijkl'[i]}\nPosted on day {i}\nOnly {'abcdefghijkl'[i]}" for i in range(12)))
+    left = [r.text for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    assert left == ["Own words of page number a\nPosted on day 0\nOnly a", *(f"Only {x}" for x in "bcdefghijkl")]
+
+
+def test_line_that_shares_half_its_words_stays(spark):
+    words = lambda name, n: " ".join(f"{name}{a}{b}" for a in "abcdefgh" for b in "klmnopqr")[: n * 4 - 1]
+    shared, one, two = words("s", 60), words("t", 50), words("u", 50)
+    docs = texts(spark, f"{shared} {one}", f"{shared} {two}", f"{shared} {two}")
+    assert [r.text for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()] == [f"{shared} {one}", f"{shared} {two}", ""]
 
 
 def test_long_passage_of_two_documents(spark):
