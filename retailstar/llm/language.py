@@ -114,6 +114,8 @@ def identify_language(
     A document is accepted if its text has letters and some language is more likely than
     all others together.  Texts without letters (null and empty ones too) have the
     language ``und`` and are rejected.  A null host or declared language says nothing.
+    A language that too few documents declare for a model of its own can't be told from the text:
+    these documents keep the declared one, which is as certain as declarations are, and are accepted.
     Added columns replace columns of the same name.
     """
     declared, host = F.col(declared_column), F.col(host_column)
@@ -156,9 +158,11 @@ def identify_language(
     posterior = _normalised(fused(fused(F.col("__own"), says), F.coalesce(F.col("__prior"), every)))
     ranked = joined.withColumn("__posterior", posterior).withColumn("__most", F.array_max("__posterior"))
     best = F.element_at(F.array(*map(F.lit, languages)), F.array_position("__posterior", F.col("__most")).cast("int"))
+    rare = F.col("__own").isNotNull() & declared.isNotNull() & ~declared.isin(languages)
     return (
-        ranked.withColumn("language", F.coalesce(best, F.lit("und")))
-        .withColumn("probability", F.coalesce("__most", F.lit(0.0)))
-        .withColumn("accepted", F.coalesce(F.col("__most") > 0.5, F.lit(False)))
-        .drop("__own", "__host", "__prior", "__posterior", "__most")
+        ranked.withColumn("__rare", F.when(rare, declared))
+        .withColumn("language", F.coalesce("__rare", best, F.lit("und")))
+        .withColumn("probability", F.when(F.col("__rare").isNotNull(), DECLARED_RIGHT).otherwise(F.coalesce("__most", F.lit(0.0))))
+        .withColumn("accepted", F.col("probability") > 0.5)
+        .drop("__own", "__host", "__prior", "__posterior", "__most", "__rare")
     )

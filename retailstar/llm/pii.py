@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone", "account", "login")
 #: Words that announce an identifier; they count in lower, upper and title case.
 CUES = ("account", "acct", "iban", "konto", "compte", "cuenta", "passport", "ssn", "token", "password", "secret")
+#: Cues whose values are not numbers.
+SECRETS = ("token", "password", "secret")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789.+-")
@@ -41,6 +43,8 @@ _IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CUED = re.compile(r"(?: ?(?:no|number|nr)\b)?[.:#=]?(?: [=:])? ?[\"']?([A-Za-z0-9][A-Za-z0-9-]*+)", re.I)
+#: A value behind a colon or equals sign, up to the closing quote or the next space.
+_ASSIGNED = re.compile(r"[\"']? ?(?:[:=]|=>) ?(?:\"([^\"\n]++)\"|'([^'\n]++)'|([^\s\"']++))")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _USER = re.compile(r"[^\s/?#@]++@[^\s/?#@]++")
 
@@ -75,8 +79,20 @@ def _iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
-def _account(text: str, at: int) -> tuple[int, int, bool]:
+def _secret(value: str) -> bool:
+    """Whether a value looks like a password or key: letters with digits, or three kinds of characters."""
+    upper, lower, digit = (any(test(c) for c in value) for test in (str.isupper, str.islower, str.isdigit))
+    return len(value) >= 6 and ((upper or lower) and digit or upper and lower and not value.isalnum())
+
+
+def _account(text: str, cue: str, at: int) -> tuple[int, int, bool]:
     """The identifier behind a cue word that ends at ``at``, and whether it is valid."""
+    if cue.lower() in SECRETS and (given := _ASSIGNED.match(text, at)):
+        start, end = given.span(given.lastindex)
+        if given.lastindex == 3:
+            end = start + len(given[3].rstrip(".,;)"))
+        if _secret(text[start:end]):
+            return start, end, True
     found = _CUED.match(text, at)
     if not found:
         return at, at, False
@@ -125,7 +141,7 @@ def find_spans(text: str) -> list[list[tuple[int, int]]]:
             if start < last - length + 1 and (user := _USER.match(text, last + 1)):
                 logins.append((start, user.end()))
         elif (start := last - length + 1) >= account_to and not (start and text[start - 1].isalnum()):
-            start, account_to, valid = _account(text, last + 1)
+            start, account_to, valid = _account(text, text[start : last + 1], last + 1)
             if valid:
                 accounts.append((start, account_to))
     return found

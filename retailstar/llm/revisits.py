@@ -5,13 +5,16 @@ the latest earlier full response of the same page.  The operator finds that resp
 an as-of join by canonical URL, checks that the validators (entity tag, else modification
 date) agree, and updates the stored headers with those that a 304 response may change.
 
-A page can be fetched very often, so time is cut into ``PERIODS``.  The latest full response
+A page can be fetched very often, so time is cut into ``PERIODS`` of about equally many records.  The latest full response
 is looked for within a page's period first; each period also hands its last one on to the
 following ones.  No task therefore needs all records of a page.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,17 +48,20 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     with the smaller id is earlier.  Returns record_id, url (canonical), captured_at,
     original_id, outcome and the merged headers.  The outcome is ``resolved``,
     ``validators differ`` or ``no earlier response``; only resolved records have an
-    original and merged headers.  Records with a null URL or time have no earlier response.
+    original and merged headers.  Records with a null URL or time have no earlier response,
+    and still give a row each.
     """
     rows = captures.select("record_id", canonical_url(F.col("url")).alias("url"), "captured_at", "status", _lower_keys(F.col("headers")).alias("headers"))
-    span = rows.agg(F.min("captured_at").cast("double").alias("low"), F.max("captured_at").cast("double").alias("high")).first()
-    low, high = span.low or 0.0, span.high or 0.0
-    width = max(high - low, 1.0) / PERIODS
-    period = F.coalesce(F.floor((F.col("captured_at").cast("double") - low) / width), F.lit(-1)).cast("int")
+    at = F.col("captured_at").cast("double")
+    shares = [i / PERIODS for i in range(1, PERIODS)]
+    bounds = rows.agg(F.percentile_approx(at, shares, 10 * PERIODS)).first()[0] or []
+    cut = Bucketizer(splits=[-math.inf, *sorted(set(bounds)), math.inf], inputCol="at", outputCol="period", handleInvalid="keep")
+    rows = cut.transform(rows.withColumn("at", at)).drop("at").fillna(-1.0, "period")
     usable = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
     full = F.when(usable & (F.col("status") == 200), F.struct("captured_at", "record_id", "headers"))
     # Records without a URL meet nothing; their id spreads them.
-    rows = stored(rows.withColumn("period", period).withColumn("page", F.coalesce("url", F.concat(F.lit("\n"), F.col("record_id").cast("string")))), "captures")
+    page = F.coalesce("url", F.concat(F.lit("\n"), F.col("record_id").cast("string")), F.lit("\n"))
+    rows = stored(rows.withColumn("page", page), "captures")
 
     earlier = Window.partitionBy("page", "period").orderBy("captured_at", "record_id").rowsBetween(Window.unboundedPreceding, -1)
     periods = Window.partitionBy("page").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
@@ -65,7 +71,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     revisits = rows.withColumn("own", F.last(full, ignorenulls=True).over(earlier)).where("status = 304")
     found = revisits.join(stored(handed, "handed-on"), ["page", "period"]).withColumn("original", F.when(usable, F.coalesce("own", "before")))
 
-    tag, was_tag = F.col("headers")["etag"], F.col("original.headers")["etag"]
+    # A weak tag, W/"x", stands for the same content as "x".
+    tag, was_tag = (F.regexp_replace(F.col(name)["etag"], "^W/", "") for name in ("headers", "original.headers"))
     date, was_date = F.col("headers")["last-modified"], F.col("original.headers")["last-modified"]
     differ = F.coalesce(tag != was_tag, F.when(tag.isNull() | was_tag.isNull(), date != was_date), F.lit(False))
     outcome = F.when(F.col("original").isNull(), "no earlier response").when(differ, "validators differ").otherwise("resolved")

@@ -57,8 +57,10 @@ def test_rare_language_in_a_large_corpus(spark):
     word = lambda letters: F.translate(F.hex(F.xxhash64("id")), "0123456789ABCDEF", letters)
     large = spark.range(40_000).select(F.concat(F.lit("the house and the garden "), F.when(F.col("id") % 3 > 0, word("etaoinshrdluetao")).otherwise("")).alias("text"), F.lit("large").alias("lang"))
     rare = spark.range(25).select(F.concat(F.lit("zyk wüx qov jyz kywüq "), word("zykwüxqvjzykwüxq")).alias("text"), F.lit("rare").alias("lang"))
-    found = language.identify_language(large.union(rare).withColumn("source", F.lit("host")))
-    assert {tuple(r) for r in found.groupBy("lang", "language").count().collect()} == {("large", "large", 40_000), ("rare", "rare", 25)}
+    few = spark.range(4).select(F.lit("the house is small").alias("text"), F.lit("few").alias("lang"))
+    found = language.identify_language(large.union(rare).union(few).withColumn("source", F.lit("host")))
+    counts = {tuple(r) for r in found.groupBy("lang", "language", "accepted").count().collect()}
+    assert counts == {("large", "large", True, 40_000), ("rare", "rare", True, 25), ("few", "few", True, 4)}
 
 
 def test_smallest_capacity():
@@ -96,12 +98,14 @@ def test_full_text_with_other_line_breaks(spark):
 
 def test_revisits(spark):
     page = [(1, "http://A.example/x/", 10, 200, {"ETag": "a", "Content-Type": "t"}), (2, "https://a.example/x#top", 20, 304, {"etag": "a", "Date": "d"}),
-            (3, "https://a.example/x", 9_000, 304, {"etag": "b"}), (4, "https://a.example/y", 5, 304, None), (5, None, None, 304, {})]
+            (3, "https://a.example/x", 9_000, 304, {"etag": "b"}), (6, "http://a.example/z", 10, 200, {"ETag": '"v1"'}),
+            (7, "http://a.example/z", 11, 304, {"ETag": 'W/"v1"'}), (None, None, 12, 304, {}), (4, "https://a.example/y", 5, 304, None), (5, None, None, 304, {})]
     rows = spark.createDataFrame(page, "record_id long, url string, at long, status int, headers map<string,string>")
     captures = rows.selectExpr("record_id", "url", "timestamp_seconds(at) AS captured_at", "status", "headers")
     found = {r.record_id: (r.original_id, r.outcome, r.headers) for r in revisits.resolve_revisits(captures).collect()}
     none = (None, "no earlier response", None)
-    assert found == {2: (1, "resolved", {"etag": "a", "date": "d", "content-type": "t"}), 3: (None, "validators differ", None), 4: none, 5: none}
+    resolved = {2: (1, "resolved", {"etag": "a", "date": "d", "content-type": "t"}), 7: (6, "resolved", {"etag": 'W/"v1"'})}
+    assert found == resolved | {3: (None, "validators differ", None), 4: none, 5: none, None: none}
     assert revisits.resolve_revisits(captures.limit(0)).count() == 0
 
 

@@ -54,3 +54,10 @@ def test_odd_rows(spark):
     assert len(found) == len(rows())
     assert all(r.spans == [] for r in found if r.doc_id in (0, 1, 2))
     assert find_personal_data(frame(spark, [])).collect() == []
+
+
+def test_secrets_behind_their_cues():
+    # Made-up secrets.
+    cases = {"password: hunter2-Correct!": "hunter2-Correct!", "Token = gxp_16C7e42F.": "gxp_16C7e42F", "secret=\"s3cr3t Value\" x": "s3cr3t Value", "password: required, token: lost": None}
+    for text, value in cases.items():
+        assert [text[a:b] for a, b in find_spans(text)[KINDS.index("account")]] == [value] * (value is not None)
