@@ -55,8 +55,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     at = F.col("captured_at").cast("double")
     shares = [i / PERIODS for i in range(1, PERIODS)]
     bounds = rows.agg(F.percentile_approx(at, shares, 10 * PERIODS)).first()[0] or []
-    cut = Bucketizer(splits=[-math.inf, *sorted(set(bounds)), math.inf], inputCol="at", outputCol="period", handleInvalid="keep")
-    rows = cut.transform(rows.withColumn("at", at)).drop("at").fillna(-1.0, "period")
+    cut = Bucketizer(splits=[-math.inf, *(sorted(set(bounds)) or [0.0]), math.inf], inputCol="at", outputCol="period", handleInvalid="keep")
+    rows = cut.transform(rows.withColumn("at", F.coalesce(at, F.lit(math.nan)))).drop("at")
     usable = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
     full = F.when(usable & (F.col("status") == 200), F.struct("captured_at", "record_id", "headers"))
     # Records without a URL meet nothing; their id spreads them.
