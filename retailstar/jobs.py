@@ -46,11 +46,18 @@ def _enriched(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def _star(spark: SparkSession, feed_dir: str, parsed: DataFrame | None = None) -> Star:
+def _star(spark: SparkSession, feed_dir: str, parsed: DataFrame | None = None, store: bool = False) -> Star:
+    """The star built from the feeds.
+
+    With ``store`` the enriched lines are stored first, for reports that read them for the fact
+    and again for store or supplier names, or more than once.
+    """
     parsed = parsed if parsed is not None else _parsed(spark, feed_dir)
     products = _products(spark, feed_dir)
     customers = _customers(spark, feed_dir)
     enriched = enrich.enrich_transactions(parsed, products, customers)
+    if store:
+        enriched = stored(enriched, "enriched-lines")
     return Star.for_reports(enriched, parsed, products, customers)
 
 
@@ -186,12 +193,12 @@ def product_revenue_by_day_type(spark: SparkSession, feed_dir: str) -> DataFrame
 
 def store_quarterly_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
     """2019 revenue per store and quarter with growth on the store's previous quarter with sales."""
-    return reports.store_quarterly_growth(_star(spark, feed_dir), year=2019)
+    return reports.store_quarterly_growth(_star(spark, feed_dir, store=True), year=2019)
 
 
 def supplier_contribution(spark: SparkSession, feed_dir: str) -> DataFrame:
     """All-time revenue by store name, supplier name and product name."""
-    return reports.supplier_contribution(_star(spark, feed_dir))
+    return reports.supplier_contribution(_star(spark, feed_dir, store=True))
 
 
 def seasonal_product_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -216,7 +223,7 @@ def product_pair_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Supplier contribution with store-and-supplier, store and grand-total subtotals."""
-    return reports.revenue_rollup(_star(spark, feed_dir))
+    return reports.revenue_rollup(_star(spark, feed_dir, store=True))
 
 
 def half_year_product_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -231,12 +238,12 @@ def daily_sales_spikes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def sales_star_view(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each fact row with its product, customer, store, supplier and date attributes."""
-    return reports.sales_star_view(_star(spark, feed_dir))
+    return reports.sales_star_view(_star(spark, feed_dir, store=True))
 
 
 def report_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each revenue report's total compared with the fact's total revenue."""
-    return reports.report_reconciliation(_star(spark, feed_dir))
+    return reports.report_reconciliation(_star(spark, feed_dir, store=True))
 
 
 # --- warehouse loads ----------------------------------------------------------------
@@ -305,7 +312,7 @@ def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_store_quarter(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Estimated distinct buying customers per store, year and quarter."""
-    return analytics.approx_distinct_customers_by_store_quarter(_star(spark, feed_dir))
+    return analytics.approx_distinct_customers_by_store_quarter(_star(spark, feed_dir, store=True))
 
 
 def approx_top_products(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -315,12 +322,12 @@ def approx_top_products(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every product set bought together in at least 0.1% of orders."""
-    return analytics.frequent_product_sets(_star(spark, feed_dir))
+    return analytics.frequent_product_sets(_star(spark, feed_dir, store=True))
 
 
 def product_association_rules(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rules a -> b for product pairs in at least 20 orders, with support, confidence and lift."""
-    return analytics.product_association_rules(_star(spark, feed_dir))
+    return analytics.product_association_rules(_star(spark, feed_dir, store=True))
 
 
 def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -330,7 +337,7 @@ def weekly_demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     """
     lines = _parsed(spark, feed_dir)
     past = lines.filter(F.coalesce(F.col("order_date") <= delivery_day(), F.lit(True)))
-    return analytics.weekly_demand_forecast(_star(spark, feed_dir, past))
+    return analytics.weekly_demand_forecast(_star(spark, feed_dir, past, store=True))
 
 
 def customer_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:

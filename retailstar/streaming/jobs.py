@@ -75,6 +75,22 @@ def sales_warehouse(spark: SparkSession, feed_dir: str, landing_dir: str, work:
     return warehouse(spark, feed_dir, landing_dir, work, files_per_batch).read("fact_sales")
 
 
+def compacted_warehouse(spark: SparkSession, feed_dir: str, landing_dir: str, work: str,
+                        files_per_batch: int) -> DataFrame:
+    """Load the star from every landed file, then merge the small files that the micro-batches left.
+
+    One row per dimension and for the fact, with its rows and the files that a read of it opens
+    before and after.
+    """
+    wh = warehouse(spark, feed_dir, landing_dir, work, files_per_batch)
+    rows = []
+    for table in (*schemas.DIMENSIONS, "fact_sales"):
+        before = wh.data_files(table)
+        wh.compact(table)
+        rows.append((table, wh.read(table).count(), before, wh.data_files(table)))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
+
 def store_quarterly_sales(spark: SparkSession, feed_dir: str, landing_dir: str, work: str,
                           files_per_batch: int) -> DataFrame:
     """Store-by-quarter revenue, kept current after each micro-batch."""

@@ -17,7 +17,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from retailstar import jobs
+from retailstar import jobs, schemas
+from retailstar.sources.masters import accepted_products, customer_master
+from retailstar.streaming import pipelines
 from retailstar.streaming import jobs as stream_jobs
 from tests import golden
 
@@ -93,3 +95,23 @@ def test_stream_orphans_restart_adds_nothing(spark, feeds, landing, scratch):
     again = bag(stream_jobs.orphans(spark, feeds, landing, work, 2))
     assert first == again
     assert sum(first.values()) == jobs.orphan_transactions(spark, feeds).count()
+
+
+def test_merged_files_hold_the_same_rows_also_after_a_restart(spark, feeds, landing, scratch):
+    work = os.path.join(scratch, "work")
+    wh = stream_jobs.warehouse(spark, feeds, landing, work, 1)
+    tables = (*schemas.DIMENSIONS, "fact_sales")
+    before = {table: (bag(wh.read(table)), wh.data_files(table)) for table in tables}
+    report = {r.table_name: r for r in stream_jobs.compacted_warehouse(spark, feeds, landing, work, 1).collect()}  # a restart
+    again = stream_jobs.warehouse(spark, feeds, landing, work, 1)
+    for table, (rows, files) in before.items():
+        assert bag(again.read(table)) == rows
+        assert report[table][1:3] == (rows.total(), files) and report[table].files_after == again.data_files(table) <= files
+    assert report["fact_sales"].files_after < report["fact_sales"].files_before
+    # A new stream delivers the same lines again, and then the files are merged once more.
+    repeated = os.path.join(scratch, "repeated")
+    products, customers = wh.spark.read.parquet(f"{feeds}/product_feed.parquet"), wh.spark.read.parquet(f"{feeds}/customer_feed.parquet")
+    stream = pipelines.order_line_stream(spark, landing, 2)
+    pipelines.load_star_stream(stream, again, accepted_products(products), customer_master(customers), repeated)
+    again.compact("fact_sales")
+    assert {table: bag(again.read(table)) for table in tables} == {table: rows for table, (rows, _) in before.items()}

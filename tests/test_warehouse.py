@@ -115,3 +115,28 @@ def test_refresh_twice_gives_the_same_counts_and_tables(spark, scratch, small_di
     assert snapshot(wh) == tables
     reports = spark.read.parquet(f"{scratch}/reports/revenue_rollup")
     assert reports.count() == dict(first)["revenue_rollup"]
+
+
+def test_incomplete_and_replaced_generations(spark, scratch):
+    wh = Warehouse(spark, scratch).init(["dim_store"])
+    rows = lambda *stores: spark.createDataFrame(list(stores), schemas.DIM_STORE)
+    for i in range(4):
+        wh.insert_if_absent("dim_store", rows((i, f"Store {i}")), f"load-{i}")
+    # A merge that stopped before it was complete: its rows have no list of loads.
+    wh.read("dim_store").limit(1).withColumn("load", F.lit("load-0")).write.parquet(f"{scratch}/generations/dim_store/rows/generation=1")
+    wh.compact("dim_store")
+    assert wh.data_files("dim_store") == 1
+    wh.insert_if_absent("dim_store", rows((2, "Store 2")), "load-2")  # a replay of a merged load
+    wh.insert_if_absent("dim_store", rows((1, "Other name"), (9, "Store 9")), "load-9")
+    expected = [(0, "Store 0"), (1, "Store 1"), (2, "Store 2"), (3, "Store 3"), (9, "Store 9")]
+    for reader in (wh, Warehouse(spark, scratch)):
+        assert sorted(map(tuple, reader.read("dim_store").collect())) == expected
+
+
+def test_every_reason_of_a_rejected_product_is_kept(spark, scratch):
+    wh = Warehouse(spark, scratch).init(["rejects"])
+    rejects = lambda *rows: spark.createDataFrame([("products", reason, key, None, None) for key, reason in rows], schemas.REJECTS)
+    wh.quarantine(rejects((7, "bad_price"), (7, "bad_price"), (None, "missing_id")), "one", "products")
+    wh.quarantine(rejects((7, "missing_name"), (7, "bad_price"), (None, "missing_id")), "two", "products")
+    stored = sorted((r.record_key or 0, r.reason) for r in wh.read("rejects").collect())
+    assert stored == [(0, "missing_id"), (7, "bad_price"), (7, "bad_price"), (7, "missing_name")]
