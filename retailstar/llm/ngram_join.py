@@ -178,7 +178,7 @@ def _cells(docs: DataFrame) -> DataFrame:
 
 
 def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set, shingles) for the rows of ``wanted``, read from the text with their id.
+    """(set, shingles, bits) for the rows of ``wanted``, read from the text with their id.
 
     Where several texts share an id, only those that are the set count.
     """
@@ -190,9 +190,12 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             if pairs:
                 ends = np.cumsum([0, *(len(own) for _, own in pairs)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([own for _, own in pairs]).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array([one for one, _ in pairs], pa.int64()), lists], ["set", "shingles"])
+                bits = pa.array([bitmap(own) for _, own in pairs], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array([one for one, _ in pairs], pa.int64()), lists, bits], ["set", "shingles", "bits"])
 
-    return docs.join(wanted.select("id", "set"), "id").select("set", "text").mapInArrow(scan, "set long, shingles array<long>")
+    # Stored, its size is known, so that the texts are not shuffled for a few rows.
+    wanted = stored(wanted.select("id", "set"), "wanted-sets")
+    return docs.join(wanted, "id").select("set", "text").mapInArrow(scan, "set long, shingles array<long>, bits array<long>")
 
 
 def block_links(shingles: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -231,7 +234,7 @@ def _likely_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         keyed.join(sizes, ["order", "key"]).select("set", "id", "order", "key", F.pmod(F.xxhash64("set", "order"), blocks).alias("block")),
         "likely-groups",
     )
-    shown = _shingles_of(docs, placed.select("id", "set").distinct())
+    shown = _shingles_of(docs, placed.select("id", "set").distinct()).drop("bits")
     place = ("order", "key", "block")
     rows = placed.select("set", *place).join(shown, "set")
 
@@ -296,16 +299,16 @@ def _links_between_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame) -
     blocks = F.ceil(F.col("members") / GROUP_BLOCK).alias("blocks")
     qualified = stored(asking.where(enough).select("set", "group", blocks), "qualified-groups")
 
-    inside = grouped.join(qualified.select("group", "blocks").distinct(), "group").select("set", "group", "blocks")
-    needed = inside.select("set").union(qualified.select("set")).distinct()
-    shown = stored(_shingles_of(docs, sets.join(needed, "set", "left_semi")).join(grouped.select("set", "bits"), "set"), "shown-sets")
     block = F.pmod(F.xxhash64("set"), "blocks").alias("block")
-    opened = inside.select("set", "group", block).join(shown, "set").select("group", "block", F.struct("set", "bits", "shingles").alias("member"))
+    inside = stored(grouped.join(qualified.select("group", "blocks").distinct(), "group").select("set", "group", block), "asked-members")
+    needed = inside.select("set").union(qualified.select("set")).distinct()
+    shown = stored(_shingles_of(docs, sets.join(needed, "set", "left_semi")), "shown-sets")
+    opened = inside.join(shown, "set").select("group", "block", F.struct("set", "bits", "shingles").alias("member"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-    own = qualified.select("set", "group", every).join(shown, "set")
+    own = stored(qualified.select("set", "group", every), "asked-blocks").join(shown, "set")
     differing = _lacking(F.col("bits"), F.col("member.bits")) + _lacking(F.col("member.bits"), F.col("bits"))
     near = 9 * differing <= F.size("shingles") + F.size("member.shingles")
-    met = own.join(stored(opened, "opened-groups"), ["group", "block"]).withColumn("partner", F.col("member.set"))
+    met = own.join(opened, ["group", "block"]).withColumn("partner", F.col("member.set"))
     found = met.where(F.when(near, _alike(F.col("shingles"), F.col("member.shingles"))))
     return found.select(F.greatest("set", "partner").alias("high"), F.least("set", "partner").alias("low"))
 
