@@ -50,14 +50,25 @@ def buying_customers(transactions: DataFrame, products: DataFrame, customers: Da
     return customers.select("customer_id", "customer_name", "gender").join(buyers, "customer_id", "left_semi")
 
 
+def _first_names(enriched: DataFrame, key: str, name: str) -> DataFrame:
+    """The name on the first line of each key, in arrival order.
+
+    The order lines are first reduced to the first line number of each name in a delivery
+    file.  That is a single number, so Spark aggregates the lines by hash and need not sort
+    them; only the few rows left are compared by file and line.
+    """
+    in_file = enriched.groupBy(key, name, "file_name").agg(F.min("line_no").alias("line_no"))
+    return keep_first(in_file, [key], [key, name])
+
+
 def dim_store(enriched: DataFrame) -> DataFrame:
     """One row per store with sales; the name on its first line by arrival wins."""
-    return keep_first(enriched, ["store_id"], ["store_id", "store_name"])
+    return _first_names(enriched, "store_id", "store_name")
 
 
 def dim_supplier(enriched: DataFrame) -> DataFrame:
     """One row per supplier with sales; the name on its first line by arrival wins."""
-    return keep_first(enriched, ["supplier_id"], ["supplier_id", "supplier_name"])
+    return _first_names(enriched, "supplier_id", "supplier_name")
 
 
 def calendar_rows(dates: DataFrame) -> DataFrame:

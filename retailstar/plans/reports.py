@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from retailstar.functions import day_type, season, year_month
 from retailstar.plans.star import Star
 from retailstar.schemas import TOTAL
+from retailstar.sources.warehouse import stored
 
 
 def _sum_total(col: str = "total_sale", alias: str = "total_sales"):
@@ -155,24 +156,15 @@ def monthly_revenue_volatility(star: Star) -> DataFrame:
     )
 
 
-def product_pair_counts(star: Star) -> DataFrame:
-    """Ordered pairs of product names bought in one order, at basket grain.
-
-    Every ordered pair of two basket rows with the same order and different
-    product ids counts once for (first name, second name).  The basket rows are
-    first collapsed to (order, name, number of ids): with ``c_A`` ids named A
-    in an order, the order contributes ``c_A * c_B`` to (A, B) and
-    ``c_A * (c_A - 1)`` to (A, A).  The join on the order therefore pairs names,
-    not lines, and its output is combined per name pair inside each task before
-    the final shuffle.
-    """
+def _names_per_order(star: Star) -> DataFrame:
+    """(order_id, product_name, n): how many product ids of a name each order holds."""
     if star.basket is None:
         raise ValueError("product pair counts need the basket-grain fact")
-    per_name = (
-        _with_product_name(star, star.basket.select("order_id", "product_id"))
-        .groupBy("order_id", "product_name")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    named = _with_product_name(star, star.basket.select("order_id", "product_id"))
+    return named.groupBy("order_id", "product_name").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _pair_counts(per_name: DataFrame) -> DataFrame:
     left = per_name.select("order_id", F.col("product_name").alias("product_1"), F.col("n").alias("n1"))
     right = per_name.select("order_id", F.col("product_name").alias("product_2"), F.col("n").alias("n2"))
     pairs = left.join(right, "order_id")
@@ -187,13 +179,54 @@ def product_pair_counts(star: Star) -> DataFrame:
     )
 
 
-def product_affinity(star: Star, limit: int = 5) -> DataFrame:
-    """The most frequent pairs of product names bought in one order."""
-    return (
-        product_pair_counts(star)
-        .orderBy(F.col("purchase_count").desc(), F.col("product_1").asc(), F.col("product_2").asc())
-        .limit(limit)
-    )
+def product_pair_counts(star: Star) -> DataFrame:
+    """Ordered pairs of product names bought in one order, at basket grain.
+
+    Every ordered pair of two basket rows with the same order and different
+    product ids counts once for (first name, second name).  The basket rows are
+    first collapsed to (order, name, number of ids): with ``c_A`` ids named A
+    in an order, the order contributes ``c_A * c_B`` to (A, B) and
+    ``c_A * (c_A - 1)`` to (A, A).  The join on the order therefore pairs names,
+    not lines, and its output is combined per name pair inside each task before
+    the final shuffle.
+    """
+    return _pair_counts(_names_per_order(star))
+
+
+#: Names whose pairs are counted first, to learn how frequent a leading pair must be.
+LEADING_NAMES = 64
+
+
+def pair_bounds(per_name: DataFrame) -> DataFrame:
+    """(product_name, most): no pair with this name can be counted more often than ``most``.
+
+    In an order that holds ``n`` ids of the name, each pairs with at most as many ids of one
+    other name as the order's most repeated name has.
+    """
+    widest = per_name.groupBy("order_id").agg(F.max("n").alias("widest"))
+    repeated = widest.filter(F.col("widest") > 1)
+    reach = F.col("n") * F.coalesce("widest", F.lit(1))
+    return per_name.join(repeated, "order_id", "left").groupBy("product_name").agg(F.sum(reach).alias("most"))
+
+
+def product_affinity(star: Star, limit: int = 5, leading_names: int = LEADING_NAMES) -> DataFrame:
+    """The most frequent pairs of product names bought in one order.
+
+    Not all pairs are counted.  The pairs of the ``leading_names`` most frequent names show how
+    often a pair must be bought to be among the first ``limit``.  Then only names whose bound
+    reaches that count can be part of such a pair, ties included, and only their pairs are
+    counted.  The result is that of counting every pair.
+    """
+    per_name = stored(_names_per_order(star), "names-per-order")
+    bounds = stored(pair_bounds(per_name), "pair-bounds")  # one row per product name
+
+    def leaders(names: DataFrame) -> DataFrame:
+        counted = _pair_counts(per_name.join(names.select("product_name"), "product_name", "left_semi"))
+        return counted.orderBy(F.col("purchase_count").desc(), F.col("product_1").asc(), F.col("product_2").asc()).limit(limit)
+
+    first = leaders(bounds.orderBy(F.desc("most"), "product_name").limit(leading_names)).collect()  # ``limit`` rows
+    needed = min(row.purchase_count for row in first) if first and len(first) == limit else 0
+    return leaders(bounds.filter(F.col("most") >= needed))
 
 
 def revenue_rollup(star: Star) -> DataFrame:

@@ -23,7 +23,9 @@ starts and reused on restart, so a replay sees the same master data.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,19 +204,84 @@ def load_star_stream(stream: DataFrame, wh: Warehouse, products: DataFrame, cust
 
 # --- views kept current per batch ----------------------------------------------------
 
-STORE_QUARTER_PARTS = "parts/store_quarter"
-PRODUCT_DAY_PARTS = "parts/product_day"
+#: This many parts of one level are merged into one part of the next.
+MERGED_TOGETHER = 4
 
+Span = tuple[int, int]
 
-def _write_part(wh: Warehouse, folder: str, rows: DataFrame, tag: str) -> None:
-    rows.write.mode("overwrite").parquet(f"{wh.location}/{folder}/load={tag}")
 
+def fewest_parts(stored_spans: Iterable[Span]) -> list[Span]:
+    """The longest parts that follow each other from batch 0 on, as (first, last) batch."""
+    longest: dict[int, int] = {}
+    for first, last in stored_spans:
+        longest[first] = max(last, longest.get(first, last))
+    out, at = [], 0
+    while at in longest:
+        out.append((at, longest[at]))
+        at = longest[at] + 1
+    return out
 
-def _read_parts(wh: Warehouse, folder: str, schema: str) -> DataFrame:
-    spark = wh.spark
-    # An empty initial part makes the folder readable before the first batch.
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{wh.location}/{folder}/load=init")
-    return spark.read.schema(schema + ", load string").parquet(f"{wh.location}/{folder}").drop("load")
+
+class Parts:
+    """Sums per micro-batch, merged in levels so that reading them all opens few parts.
+
+    Layout: ``<location>/parts/<name>/load=<stream>-<first batch>-<last batch>``.  Each batch
+    writes its own part.  Every fourth batch also merges the last four parts into one, every
+    sixteenth four of those, and so on.  After n batches a reader needs at most three parts of
+    each level, and each row has been rewritten once per level.  A batch that is replayed
+    writes the same parts again, its own first; merged parts are left where they are.
+    """
+
+    def __init__(self, wh: Warehouse, name: str, keys: str, measure: str):
+        self.spark = wh.spark
+        self.folder = f"{wh.location}/parts/{name}"
+        self.schema = f"{keys}, {measure} decimal(38,2)"
+        self.keys = [key.split()[0] for key in keys.split(", ")]
+        self.measure = measure
+
+    def _path(self, stream: str, span: Span) -> str:
+        return f"{self.folder}/load={stream}-{span[0]:09d}-{span[1]:09d}"
+
+    def _sum(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.sum(self.measure).cast(schemas.TOTAL).alias(self.measure))
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def add(self, rows: DataFrame, tag: str) -> None:
+        """Store the sums of one batch, whose tag ends in its number, and merge what is due."""
+        stream, _, number = tag.rpartition("-")
+        batch = int(number)
+        rows.write.mode("overwrite").parquet(self._path(stream, (batch, batch)))
+        size = 1
+        while (batch + 1) % (size * MERGED_TOGETHER) == 0:
+            first = batch + 1 - size * MERGED_TOGETHER
+            merged = [self._path(stream, (at, at + size - 1)) for at in range(first, batch + 1, size)]
+            self._sum(self._read(merged)).write.mode("overwrite").parquet(self._path(stream, (first, batch)))
+            size *= MERGED_TOGETHER
+
+    def paths(self) -> list[str]:
+        """The parts to read for all batches of all streams so far; no job runs for it."""
+        self.spark.createDataFrame([], self.schema).write.mode("ignore").parquet(f"{self.folder}/load=init")
+        files = self.spark.read.schema(self.schema).parquet(self.folder).inputFiles()
+        spans = defaultdict(set)
+        for stream, first, last in re.findall(r"/load=([^/]+)-(\d{9})-(\d{9})/", "\n".join(files)):
+            spans[stream].add((int(first), int(last)))
+        return [self._path(stream, span) for stream in sorted(spans) for span in fewest_parts(spans[stream])]
+
+    def read(self) -> DataFrame:
+        """The sums over all batches, one row per key."""
+        return self._sum(self._read(self.paths()))
+
+
+def store_quarter_parts(wh: Warehouse) -> Parts:
+    """Revenue per store id and quarter."""
+    return Parts(wh, "store_quarter", "store_id bigint, quarter int", "total_sales")
+
+
+def product_day_parts(wh: Warehouse) -> Parts:
+    """Revenue per product and day."""
+    return Parts(wh, "product_day", "product_id bigint, order_date date", "daily_sales")
 
 
 CURRENT = "current"
@@ -234,7 +301,7 @@ def update_store_quarter_parts(wh: Warehouse, new_fact: DataFrame, tag: str) ->
     part = new_fact.groupBy("store_id", F.quarter("order_date").cast("int").alias("quarter")).agg(
         F.sum("total_sale").cast(schemas.TOTAL).alias("total_sales")
     )
-    _write_part(wh, STORE_QUARTER_PARTS, part, tag)
+    store_quarter_parts(wh).add(part, tag)
     current_store_quarterly_sales(wh).write.mode("overwrite").parquet(current_path(wh, "store_quarterly_sales"))
 
 
@@ -245,15 +312,14 @@ def update_product_day_parts(wh: Warehouse, new_fact: DataFrame, tag: str) -> No
     every new day; the current result is recomputed from the pre-aggregated
     parts (one row per product and day), never from the fact.
     """
-    _write_part(wh, PRODUCT_DAY_PARTS, daily_product_sales(new_fact), tag)
+    product_day_parts(wh).add(daily_product_sales(new_fact), tag)
     current_daily_sales_spikes(wh).write.mode("overwrite").parquet(current_path(wh, "daily_sales_spikes"))
 
 
 def current_store_quarterly_sales(wh: Warehouse) -> DataFrame:
     """Store-by-quarter revenue from the per-batch parts and the stored stores."""
-    parts = _read_parts(wh, STORE_QUARTER_PARTS, "store_id bigint, quarter int, total_sales decimal(38,2)")
     return (
-        parts.join(wh.read("dim_store"), "store_id")
+        store_quarter_parts(wh).read().join(wh.read("dim_store"), "store_id")
         .groupBy("store_name", "quarter")
         .agg(F.sum("total_sales").cast(schemas.TOTAL).alias("total_sales"))
     )
@@ -261,8 +327,4 @@ def current_store_quarterly_sales(wh: Warehouse) -> DataFrame:
 
 def current_daily_sales_spikes(wh: Warehouse) -> DataFrame:
     """Daily revenue per product with mean and flag, from the per-batch parts."""
-    parts = _read_parts(wh, PRODUCT_DAY_PARTS, "product_id bigint, order_date date, daily_sales decimal(38,2)")
-    daily = parts.groupBy("product_id", "order_date").agg(
-        F.sum("daily_sales").cast(schemas.TOTAL).alias("daily_sales")
-    )
-    return flag_spikes(daily)
+    return flag_spikes(product_day_parts(wh).read())
