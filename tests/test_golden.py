@@ -157,3 +157,56 @@ def test_quality_checks(spark, feeds):
     assert conflicts == [("store", 3, ["Depot", "Depot "]), ("supplier", 1, ["Alder", "Birch"])]
     dups = rows(jobs.customer_duplicate_ids(spark, feeds), "customer_id")
     assert dups == [(1, 2, 2, "Ada", "F"), (2, 2, 1, "Bo", "m")]
+
+
+def test_matched_lines_and_buyers(spark, feeds):
+    audit = rows(jobs.match_audit_log(spark, feeds), "order_id", "line_no")
+    assert [r[:6] for r in audit] == [
+        (100, dt.date(2019, 1, 5), 1, 1, 1, D("10.00")),
+        (100, dt.date(2019, 1, 5), 2, 1, 1, D("20.00")),
+        (101, dt.date(2019, 1, 7), 1, 1, 2, D("10.00")),
+        (102, dt.date(2019, 7, 1), 1, 10, 1, D("100.00")),
+        (103, dt.date(2020, 1, 6), 1, 2, 2, D("20.00")),
+        (105, dt.date(2019, 10, 5), 3, 2, 2, D("11.00")),
+        (111, dt.date(2091, 1, 1), 6, 3, 5, D("27.00")),
+    ]
+    assert audit[5][6:] == ("pos/2019/10/05/batch_0.csv", 3)
+    # Eve is in the master but never bought; unknown customer 99 has no row.
+    assert rows(jobs.dim_customer(spark, feeds), "customer_id") == [(1, "Ada", "F"), (2, "Bo", "m"), (5, "", "F")]
+
+
+def test_sales_by_season_day_type_and_pair(spark, feeds):
+    assert rows(jobs.seasonal_product_sales(spark, feeds), "product_name", "season") == [
+        ("Clock", "Winter", D("27.00")),
+        ("Kettle", "Summer", D("100.00")),
+        ("Kettle", "Winter", D("40.00")),  # January of 2019 and of 2020
+        ("Rug", "Fall", D("11.00")),
+    ]
+    assert rows(jobs.product_revenue_by_day_type(spark, feeds), "month", "day_type") == [
+        ("2019-01", "Weekday", "Kettle", D("10.00")),
+        ("2019-01", "Weekend", "Kettle", D("10.00")),
+        ("2019-07", "Weekday", "Kettle", D("100.00")),
+        ("2019-10", "Weekend", "Rug", D("11.00")),
+    ]
+    assert rows(jobs.product_affinity(spark, feeds)) == [("Kettle", "Lamp", 1), ("Lamp", "Kettle", 1)]
+
+
+def test_star_view(spark, feeds):
+    view = {r.order_id: r.asDict() for r in jobs.sales_star_view(spark, feeds).collect()}
+    assert sorted(view) == [100, 101, 102, 103, 105, 111]
+    expected = {
+        "product_name": "Rug", "customer_name": "Bo", "store_name": "Uptown", "supplier_name": "Loom, Ltd.",
+        "total_sale": D("11.00"), "order_date": dt.date(2019, 10, 5), "quarter": 4,
+    }
+    assert {name: view[105][name] for name in expected} == expected
+
+
+def test_customer_scores_and_delays(spark, feeds):
+    # Of three customers, the lowest value scores 1, the next 1 + 5 // 3 and the highest 1 + 10 // 3.
+    assert rows(jobs.customer_rfm_scores(spark, feeds), "customer_id") == [
+        (1, dt.date(2019, 7, 1), 2, D("110.00"), 1, 2, 4),
+        (2, dt.date(2020, 1, 6), 3, D("41.00"), 2, 4, 2),
+        (5, dt.date(2091, 1, 1), 1, D("27.00"), 4, 1, 1),
+    ]
+    early = (dt.date(2019, 5, 6) - dt.date(2091, 1, 1)).days
+    assert rows(jobs.arrival_delay_profile(spark, feeds), "delay_days") == [(early, 1, 1 / 9), (0, 8, 1.0)]
