@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from retailstar.functions import ARRIVAL_COLUMNS, arrival_struct
 
 
+def by_order(lines: DataFrame, *columns: str) -> DataFrame:
+    """``order_id`` and ``columns`` of order lines, each order's lines in one task.
+
+    Use it before picking lines per order.  An order has few lines, so combining them before the
+    shuffle saves little, but each task would have to sort all lines that it has read.  This way
+    tasks sort only the orders dealt to them, which Spark keeps to an even size.
+    """
+    return lines.select("order_id", *(c for c in columns if c != "order_id")).repartition("order_id")
+
+
 def _pick(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None, last: bool) -> DataFrame:
     keys = list(keys)
     if columns is None:

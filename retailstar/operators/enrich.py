@@ -4,9 +4,10 @@ This is the stream-to-master equi-join of the warehouse: each accepted order
 line is matched once to its product (which also names the store and supplier)
 and to its customer, and priced.  Spark chooses the join strategy: the product
 master is small and becomes a broadcast when adaptive execution measures it;
-the customer master grows with the business and is shuffle-joined.  Adaptive
-execution splits the lines of a very busy customer (such as a shared guest account)
-if the customer master is a stored table rather than an aggregation.
+the customer master grows with the business and is shuffle-joined by hash: tasks hold
+their share of the customers, and the order lines pass by unsorted, so the lines of a
+very busy customer (such as a shared guest account) take no memory.  Adaptive execution
+splits them if the customer master is a stored table rather than an aggregation.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def enrich_transactions(transactions: DataFrame, products: DataFrame, customers:
     lines stay, each matching once (the masters have unique keys).
     """
     joined = transactions.join(products, "product_id", "inner").join(
-        customers, "customer_id", "inner"
+        customers.hint("shuffle_hash"), "customer_id", "inner"
     )
     return joined.withColumn("total_sale", total_sale()).select(*ENRICHED_COLUMNS)
 
@@ -73,7 +74,7 @@ def orphan_transactions(transactions: DataFrame, products: DataFrame, customers:
     product_keys = products.select("product_id", F.lit(True).alias("_has_product"))
     customer_keys = customers.select("customer_id", F.lit(True).alias("_has_customer"))
     marked = transactions.join(product_keys, "product_id", "left").join(
-        customer_keys, "customer_id", "left"
+        customer_keys.hint("shuffle_hash"), "customer_id", "left"
     )
     has_p = F.col("_has_product").isNotNull()
     has_c = F.col("_has_customer").isNotNull()
@@ -96,11 +97,10 @@ def order_summary(enriched: DataFrame) -> DataFrame:
     """Per order: customer, product, price and amount of its last matched line.
 
     The last line in arrival order wins (a resent line in a later file counts
-    as later); one aggregation with map-side combining.
+    as later).
     """
-    last = F.max(
-        F.struct("file_name", "line_no", "customer_name", "product_name", "product_price", "total_sale")
-    ).alias("last")
+    columns = ("file_name", "line_no", "customer_name", "product_name", "product_price", "total_sale")
+    last = F.max(F.struct(*columns)).alias("last")
     return enriched.groupBy("order_id").agg(last).select(
         "order_id", "last.customer_name", "last.product_name", "last.product_price", "last.total_sale"
     )

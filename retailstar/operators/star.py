@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.functions import date_key, day_name, month_name, weekday_flag
-from retailstar.operators.dedup import keep_first
+from retailstar.functions import ARRIVAL_COLUMNS, date_key, day_name, month_name, weekday_flag
+from retailstar.operators.dedup import by_order, keep_first
 
 FACT_COLUMNS = (
     "order_id",
@@ -112,7 +112,8 @@ def fact_grain_loss(enriched: DataFrame) -> DataFrame:
     the first line's amount (the one the fact keeps).
     """
     agg = (
-        enriched.groupBy("order_id")
+        by_order(enriched, *ARRIVAL_COLUMNS, "total_sale")
+        .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("matched_lines"),
             F.sum("total_sale").alias("all_revenue"),
