@@ -97,7 +97,7 @@ def fact_sales(enriched: DataFrame, keys: tuple[str, ...] = ("order_id",)) -> Da
     ``("order_id", "product_id")`` is the basket grain.  Lines that match no
     master never reach this step, so they do not claim an order id.
     """
-    return keep_first(enriched, list(keys), list(FACT_COLUMNS))
+    return keep_first(by_order(enriched, *FACT_COLUMNS, *ARRIVAL_COLUMNS), list(keys), list(FACT_COLUMNS))
 
 
 def fact_sales_basket(enriched: DataFrame) -> DataFrame:
