@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.operators.dedup import by_order
 from retailstar.schemas import AMOUNT
 
 ENRICHED_COLUMNS = (
@@ -101,6 +102,6 @@ def order_summary(enriched: DataFrame) -> DataFrame:
     """
     columns = ("file_name", "line_no", "customer_name", "product_name", "product_price", "total_sale")
     last = F.max(F.struct(*columns)).alias("last")
-    return enriched.groupBy("order_id").agg(last).select(
+    return by_order(enriched, *columns).groupBy("order_id").agg(last).select(
         "order_id", "last.customer_name", "last.product_name", "last.product_price", "last.total_sale"
     )

@@ -12,6 +12,7 @@ from tests.test_plans import plan_text
 PER_ORDER_JOBS = [
     "fact_grain_loss",
     "approx_top_products",
+    "order_summary",
 ]
 
 
