@@ -13,6 +13,7 @@ PER_ORDER_JOBS = [
     "fact_grain_loss",
     "approx_top_products",
     "order_summary",
+    "half_year_product_sales",
 ]
 
 
