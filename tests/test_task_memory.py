@@ -14,6 +14,7 @@ PER_ORDER_JOBS = [
     "approx_top_products",
     "order_summary",
     "half_year_product_sales",
+    "product_revenue_by_day_type",
 ]
 
 
