@@ -15,6 +15,7 @@ PER_ORDER_JOBS = [
     "order_summary",
     "half_year_product_sales",
     "product_revenue_by_day_type",
+    "seasonal_product_sales",
 ]
 
 
