@@ -17,6 +17,7 @@ PER_ORDER_JOBS = [
     "product_revenue_by_day_type",
     "seasonal_product_sales",
     "monthly_revenue_volatility",
+    "customer_cohort_retention",
 ]
 
 
