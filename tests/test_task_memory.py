@@ -29,3 +29,12 @@ def test_lines_are_dealt_by_order_before_they_are_sorted(spark, small_dir, name)
     assert "Sort [order_id" in dealt
     assert not re.search(r"\bSort \[", before)
     assert "ShuffledHashJoin" in before  # the customers, without sorting the lines of the busiest
+
+
+@pytest.mark.parametrize("name", [
+    "dim_supplier",
+])
+def test_customers_are_joined_without_sorting_the_lines(spark, small_dir, name):
+    plan = plan_text(getattr(jobs, name)(spark, small_dir))
+    joined = plan.split("ShuffledHashJoin", 1)[1]
+    assert not re.search(r"\bSort \[", joined)
