@@ -33,6 +33,7 @@ def test_lines_are_dealt_by_order_before_they_are_sorted(spark, small_dir, name)
 
 @pytest.mark.parametrize("name", [
     "dim_supplier",
+    "dim_store",
 ])
 def test_customers_are_joined_without_sorting_the_lines(spark, small_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, small_dir))
