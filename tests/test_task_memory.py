@@ -19,6 +19,7 @@ PER_ORDER_JOBS = [
     "monthly_revenue_volatility",
     "customer_cohort_retention",
     "daily_sales_spikes",
+    "fact_sales_basket",
 ]
 
 
