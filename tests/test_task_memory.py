@@ -20,6 +20,7 @@ PER_ORDER_JOBS = [
     "customer_cohort_retention",
     "daily_sales_spikes",
     "fact_sales_basket",
+    "fact_sales",
 ]
 
 
