@@ -21,6 +21,7 @@ PER_ORDER_JOBS = [
     "daily_sales_spikes",
     "fact_sales_basket",
     "fact_sales",
+    "top_products_by_day_type",
 ]
 
 
