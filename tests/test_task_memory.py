@@ -7,6 +7,7 @@ import re
 import pytest
 
 from retailstar import jobs
+from retailstar.plans import segments
 from tests.test_plans import plan_text
 
 PER_ORDER_JOBS = [
@@ -42,3 +43,12 @@ def test_customers_are_joined_without_sorting_the_lines(spark, small_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, small_dir))
     joined = plan.split("ShuffledHashJoin", 1)[1]
     assert not re.search(r"\bSort \[", joined)
+
+
+def test_customer_scores_deal_lines_by_order_before_sorting(spark, small_dir, monkeypatch):
+    plans, stored = [], segments.stored
+    monkeypatch.setattr(segments, "stored", lambda df, name: plans.append(plan_text(df)) or stored(df, name))
+    jobs.customer_rfm_scores(spark, small_dir)
+    dealt, before = plans[0].split("Exchange hashpartitioning(order_id", 1)
+    assert "Sort [order_id" in dealt
+    assert not re.search(r"\bSort \[", before)
