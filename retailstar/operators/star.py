@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from retailstar.functions import ARRIVAL_COLUMNS, date_key, day_name, month_name, weekday_flag
 from retailstar.operators.dedup import by_order, keep_first
+from retailstar.operators.enrich import total_sale
 
 FACT_COLUMNS = (
     "order_id",
@@ -105,6 +107,24 @@ def fact_sales_basket(enriched: DataFrame) -> DataFrame:
     return fact_sales(enriched, ("order_id", "product_id"))
 
 
+def fact_rows(matched: DataFrame, products: DataFrame) -> DataFrame:
+    """Both sales facts of matched order lines, from one shuffle.
+
+    The rows are those of ``fact_sales_basket``; where ``opens_order`` is true, they are also
+    those of ``fact_sales``, since an order's first line is the first one with its product.
+    Store, supplier and amount follow from the product, so they are added to the rows left.
+    """
+    columns = ("product_id", "customer_id", "quantity_ordered", "order_date")
+    lines = by_order(matched, *columns, *ARRIVAL_COLUMNS)
+    basket = keep_first(lines, ["order_id", "product_id"], [*ARRIVAL_COLUMNS, "order_id", *columns])
+    place = F.struct(*ARRIVAL_COLUMNS, "product_id")
+    opens_order = place == F.min(place).over(Window.partitionBy("order_id"))
+    # A master may list a product twice.
+    listed = products.groupBy("product_id").agg(F.min(F.struct("store_id", "supplier_id", "product_price")).alias("listed"))
+    priced = basket.withColumn("opens_order", opens_order).join(listed.select("product_id", "listed.*"), "product_id")
+    return priced.withColumn("total_sale", total_sale()).select(*FACT_COLUMNS, "opens_order")
+
+
 def fact_grain_loss(enriched: DataFrame) -> DataFrame:
     """Per order with several matched lines, what the one-row fact leaves out.
 

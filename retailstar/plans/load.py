@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.operators import star as star_ops
-from retailstar.operators.enrich import enrich_transactions
 from retailstar.plans.star import Star
 from retailstar.sources import masters as master_src
 from retailstar.sources.transactions import TRANSACTION_COLUMNS, validate_transactions
@@ -53,12 +52,13 @@ class StarBatch:
 
     parsed: DataFrame
     rejects: DataFrame
-    enriched: DataFrame
     validated: DataFrame
+    products: DataFrame
+    customers: DataFrame
+    materialize: str
 
     def release(self) -> None:
         """Drop the batch's persisted lines from executor storage."""
-        self.enriched.unpersist()
         self.validated.unpersist()
 
 
@@ -72,9 +72,9 @@ def _materialize(df: DataFrame, how: str) -> DataFrame:
 
 def prepare_batch(transaction_feed: DataFrame, products: DataFrame, customers: DataFrame,
                   materialize: str = "store") -> StarBatch:
-    """Validate and enrich a batch of order lines.
+    """Validate a batch of order lines.
 
-    The validated and the enriched lines feed six merges, so they are computed
+    The validated lines feed seven merges, so they are computed
     once: ``"store"`` writes them as Parquet to the shared scratch folder, which
     cuts the lineage of a long batch load and lets each merge read only its own
     columns; ``"persist"`` keeps them in executor
@@ -90,31 +90,39 @@ def prepare_batch(transaction_feed: DataFrame, products: DataFrame, customers: D
         "file_name",
         "line_no",
     )
-    enriched = _materialize(enrich_transactions(parsed, products, customers), materialize)
-    return StarBatch(parsed=parsed, rejects=rejects, enriched=enriched, validated=validated)
+    return StarBatch(parsed, rejects, validated, products, customers, materialize)
 
 
-def star_rows(enriched: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
-    """First-per-key dimension and fact rows of enriched lines; dates come from all parsed lines."""
-    return {
-        "dim_product": star_ops.dim_product(enriched),
-        "dim_customer": star_ops.dim_customer(enriched),
-        "dim_store": star_ops.dim_store(enriched),
-        "dim_supplier": star_ops.dim_supplier(enriched),
-        "dim_date": star_ops.dim_date(parsed),
-        "fact_sales": star_ops.fact_sales(enriched),
-        "fact_sales_basket": star_ops.fact_sales_basket(enriched),
-    }
-
+def merge_lines(wh: Warehouse, parsed: DataFrame, products: DataFrame, customers: DataFrame, tag: str,
+                materialize: str = "store") -> None:
+    """Insert the absent dimension rows of accepted order lines, then the absent fact rows.
 
-def merge_star(wh: Warehouse, rows: dict[str, DataFrame], tag: str) -> None:
-    """Insert absent dimension rows, then absent fact rows.
-
-    The basket-grain fact (one row per order and product) is stored beside the
-    one-row-per-order fact, so basket analyses read committed data too.
+    Lines are matched without moving them: only the distinct customer ids are compared with the
+    customer master, and the few unknown ones are taken out of the lines.  One shuffle by order
+    then gives both facts.  The basket-grain fact (one row per order and product) is stored
+    beside the one-row-per-order fact, so basket analyses read committed data too.  Dates come
+    from all accepted lines, matched or not.
     """
-    for table in (*DIMENSIONS, "fact_sales_basket", "fact_sales"):
+    sold = parsed.join(products.select("product_id"), "product_id", "left_semi")
+    buyers = stored(sold.select("customer_id").distinct(), "buyers")
+    unknown = stored(buyers.join(customers.select("customer_id"), "customer_id", "left_anti"), "unknown-customers")
+    matched = sold.join(unknown, "customer_id", "left_anti")
+    named = matched.join(products, "product_id")
+    rows = {
+        "dim_product": star_ops.dim_product(named),
+        "dim_customer": star_ops.dim_customer(customers.join(buyers, "customer_id", "left_semi")),
+        "dim_store": star_ops.dim_store(named),
+        "dim_supplier": star_ops.dim_supplier(named),
+        "dim_date": star_ops.dim_date(parsed),
+    }
+    for table in DIMENSIONS:
         wh.insert_if_absent(table, rows[table], tag)
+    facts = _materialize(star_ops.fact_rows(matched, products), materialize)
+    try:
+        wh.insert_if_absent("fact_sales_basket", facts.drop("opens_order"), tag, reread=True)
+        wh.insert_if_absent("fact_sales", facts.filter("opens_order").drop("opens_order"), tag, reread=True)
+    finally:
+        facts.unpersist()
 
 
 def merge_batch(wh: Warehouse, batch: StarBatch, tag: str, family: str | None = None) -> DataFrame:
@@ -124,7 +132,7 @@ def merge_batch(wh: Warehouse, batch: StarBatch, tag: str, family: str | None =
     ``Warehouse.quarantine``).  Returns the order-grain fact rows this load added, as stored.
     """
     wh.quarantine(batch.rejects, tag, "transactions", family)
-    merge_star(wh, star_rows(batch.enriched, batch.parsed), tag)
+    merge_lines(wh, batch.parsed, batch.products, batch.customers, tag, batch.materialize)
     return wh.read_load("fact_sales", tag)
 
 

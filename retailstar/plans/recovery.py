@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar import schemas
-from retailstar.operators.enrich import enrich_transactions
 from retailstar.plans import load
-from retailstar.sources.warehouse import LOAD_COLUMN, Warehouse, stored
+from retailstar.sources.warehouse import LOAD_COLUMN, Warehouse
 
 
 def _orphans_path(wh: Warehouse) -> str:
@@ -46,6 +45,5 @@ def recover_orphans(wh: Warehouse, late_products: DataFrame, tag: str) -> DataFr
     """
     load.load_product_master(wh, late_products, tag)
     kept = wh.spark.read.schema(schemas.TRANSACTIONS).parquet(_orphans_path(wh))
-    matched = stored(enrich_transactions(kept, wh.read("products"), wh.read("customers")), "recovered-lines")
-    load.merge_star(wh, load.star_rows(matched, kept), tag)
+    load.merge_lines(wh, kept, wh.read("products"), wh.read("customers"), tag)
     return wh.read("fact_sales")
