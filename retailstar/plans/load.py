@@ -55,7 +55,6 @@ class StarBatch:
     validated: DataFrame
     products: DataFrame
     customers: DataFrame
-    materialize: str
 
     def release(self) -> None:
         """Drop the batch's persisted lines from executor storage."""
@@ -90,11 +89,10 @@ def prepare_batch(transaction_feed: DataFrame, products: DataFrame, customers: D
         "file_name",
         "line_no",
     )
-    return StarBatch(parsed, rejects, validated, products, customers, materialize)
+    return StarBatch(parsed, rejects, validated, products, customers)
 
 
-def merge_lines(wh: Warehouse, parsed: DataFrame, products: DataFrame, customers: DataFrame, tag: str,
-                materialize: str = "store") -> None:
+def merge_lines(wh: Warehouse, parsed: DataFrame, products: DataFrame, customers: DataFrame, tag: str) -> None:
     """Insert the absent dimension rows of accepted order lines, then the absent fact rows.
 
     Lines are matched without moving them: only the distinct customer ids are compared with the
@@ -117,12 +115,10 @@ def merge_lines(wh: Warehouse, parsed: DataFrame, products: DataFrame, customers
     }
     for table in DIMENSIONS:
         wh.insert_if_absent(table, rows[table], tag)
-    facts = _materialize(star_ops.fact_rows(matched, products), materialize)
-    try:
-        wh.insert_if_absent("fact_sales_basket", facts.drop("opens_order"), tag, reread=True)
-        wh.insert_if_absent("fact_sales", facts.filter("opens_order").drop("opens_order"), tag, reread=True)
-    finally:
-        facts.unpersist()
+    # Read back from files, a small batch gives few files in the warehouse.
+    facts = stored(star_ops.fact_rows(matched, products), "fact-rows")
+    wh.insert_if_absent("fact_sales_basket", facts.drop("opens_order"), tag, reread=True)
+    wh.insert_if_absent("fact_sales", facts.filter("opens_order").drop("opens_order"), tag, reread=True)
 
 
 def merge_batch(wh: Warehouse, batch: StarBatch, tag: str, family: str | None = None) -> DataFrame:
@@ -132,7 +128,7 @@ def merge_batch(wh: Warehouse, batch: StarBatch, tag: str, family: str | None =
     ``Warehouse.quarantine``).  Returns the order-grain fact rows this load added, as stored.
     """
     wh.quarantine(batch.rejects, tag, "transactions", family)
-    merge_lines(wh, batch.parsed, batch.products, batch.customers, tag, batch.materialize)
+    merge_lines(wh, batch.parsed, batch.products, batch.customers, tag)
     return wh.read_load("fact_sales", tag)
 
 

@@ -62,5 +62,13 @@ def test_one_shuffle_by_order_gives_both_facts(wh, feed, kept):
     facts = star.fact_rows(parse_transactions(feed), wh.read("products"))
     assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan_text(facts))) == 1
     load.load_sales_warehouse(wh, feed, "a")
-    assert kept.count("lines") == 2  # the validated lines and the rows of both facts
+    assert [name for name in kept if name in ("lines", "fact-rows") or name.startswith("incoming-fact")] == ["lines", "fact-rows"]
     check_facts(wh, feed)
+
+
+def test_streams_store_no_lines_on_the_way(spark, wh, feed, kept, scratch):
+    feed.repartition(2).write.parquet(f"{scratch}/landing")
+    stream = pipelines.order_line_stream(spark, f"{scratch}/landing", 1)
+    pipelines.load_star_stream(stream, wh, wh.read("products"), wh.read("customers"), f"{scratch}/checkpoint")
+    assert not [name for name in kept if name == "lines" or name.startswith("incoming-fact")]
+    assert wh.read("fact_sales_basket").count() > wh.read("fact_sales").count() > 0
