@@ -72,3 +72,11 @@ def test_streams_store_no_lines_on_the_way(spark, wh, feed, kept, scratch):
     pipelines.load_star_stream(stream, wh, wh.read("products"), wh.read("customers"), f"{scratch}/checkpoint")
     assert not [name for name in kept if name == "lines" or name.startswith("incoming-fact")]
     assert wh.read("fact_sales_basket").count() > wh.read("fact_sales").count() > 0
+
+
+def test_later_loads_store_incoming_facts_once(wh, feed, kept):
+    load.load_sales_warehouse(wh, feed.where("line_no < 50"), "a")
+    kept.clear()
+    load.load_sales_warehouse(wh, feed, "b")
+    assert not [name for name in kept if name.startswith("incoming-fact")]
+    assert wh.read("fact_sales").count() == wh.read("fact_sales").select("order_id").distinct().count()
