@@ -80,3 +80,12 @@ def test_later_loads_store_incoming_facts_once(wh, feed, kept):
     load.load_sales_warehouse(wh, feed, "b")
     assert not [name for name in kept if name.startswith("incoming-fact")]
     assert wh.read("fact_sales").count() == wh.read("fact_sales").select("order_id").distinct().count()
+
+
+def test_merged_files_are_well_compressed(wh, feed):
+    for day in (1, 2):
+        load.load_sales_warehouse(wh, feed.where(f"file_name like '%/0{day}/%'"), f"day-{day}")
+    rows = sorted(wh.read("fact_sales").collect())
+    wh.compact("fact_sales")
+    assert all(".zstd." in file for file in wh.read("fact_sales").inputFiles() if "load=init" not in file)
+    assert sorted(wh.read("fact_sales").collect()) == rows
