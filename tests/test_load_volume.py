@@ -89,3 +89,12 @@ def test_merged_files_are_well_compressed(wh, feed):
     wh.compact("fact_sales")
     assert all(".zstd." in file for file in wh.read("fact_sales").inputFiles() if "load=init" not in file)
     assert sorted(wh.read("fact_sales").collect()) == rows
+
+
+def test_live_store_sales_equal_the_streamed_fact(spark, wh, feed, kept, scratch):
+    feed.repartition(2).write.parquet(f"{scratch}/landing")
+    stream = pipelines.order_line_stream(spark, f"{scratch}/landing", 1)
+    pipelines.load_star_stream(stream, wh, wh.read("products"), wh.read("customers"), f"{scratch}/checkpoint", pipelines.update_store_quarter_parts)
+    assert not [name for name in kept if name == "lines" or name.startswith("incoming-fact")]
+    live = pipelines.current_store_quarterly_sales(wh).agg({"total_sales": "sum"}).first()[0]
+    assert live == wh.read("fact_sales").agg({"total_sale": "sum"}).first()[0]
