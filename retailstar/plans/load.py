@@ -4,7 +4,7 @@ Each load is a sequence of insert-if-absent merges into the warehouse (see
 ``retailstar.sources.warehouse``): rejected rows go to quarantine, the
 dimensions are merged, and the fact is merged last.  Intermediate results that
 several writes share are stored in the shared scratch folder, which
-cuts their lineage and means each input is scanned and joined once.
+cuts their lineage and means each input is parsed once.
 """
 
 from __future__ import annotations
