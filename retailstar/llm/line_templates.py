@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.common import stored
+from retailstar.llm.common import hash_bits, may_hold, stored
 
 #: Words that lead to a leaf, besides the number of words.
 LEADING = 2
@@ -87,34 +87,40 @@ def _keyed_lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(parse, f"id {docs.schema['id'].dataType.simpleString()}, line int, key long, leaves array<long>")
 
 
-def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(key, words): the hashed words of ``lines`` (id, line, key), read from the texts."""
-    wanted = lines.groupBy("id").agg(F.collect_list(F.struct("line", "key")).alias("lines"))
+def _words_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, words): the hashed words of all lines with one of ``keys``, and of some others.
+
+    The texts stay where they are: each task reads its own and sends on only the words of such lines.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_bits(keys))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            keys, words = [], []
-            for text, own in zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist(), strict=True):
-                found = text.split("\n")
-                for one in own:
-                    line = _words(found[one["line"]]) if one["line"] < len(found) else []
-                    if line and int(_longs([line_key(line)])[0].as_py()) == one["key"]:  # another text may have the same id
-                        keys.append(one["key"])
-                        words.append(_longs([xxhash.xxh64_intdigest(word) for word in line]).to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.list_(pa.int64()))], ["key", "words"])
+            found, words = [], []
+            for text in batch.column(0):
+                for line in map(_words, text.as_py().split("\n")):
+                    key = line_key(line) if line else None
+                    if line and may_hold(wanted.value, key) and key not in seen:  # equal lines within a task give their words once
+                        if len(seen) > 1 << 18:
+                            seen.clear()
+                        seen.add(key)
+                        found.append(key)
+                        words.append(np.array([xxhash.xxh64_intdigest(word) for word in line], np.uint64).view(np.int64))
+            yield pa.RecordBatch.from_arrays([_longs(found), pa.array(words, pa.list_(pa.int64()))], ["key", "words"])
 
-    return docs.join(wanted, "id").select("text", "lines").mapInArrow(read, "key long, words array<long>").dropDuplicates(["key"])
+    return docs.select("text").mapInArrow(read, "key long, words array<long>").dropDuplicates(["key"])
 
 
 def _fitting(docs: DataFrame, different: DataFrame, min_documents: int) -> DataFrame:
     """(key, leaf): for each line that fits the template of a leaf the one with the most documents.
 
-    ``different`` has one row (key, first, n, leaves) for all equal lines, n of them.
+    ``different`` has one row (key, n, leaves) for all equal lines, n of them.
     """
-    placed = different.select("key", "first", "n", F.explode("leaves").alias("leaf"))
+    placed = different.select("key", "n", F.explode("leaves").alias("leaf"))
     large = placed.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("members")).where((F.col("n") >= min_documents) & (F.col("members") > 1))
-    members = stored(placed.select("key", "first", "leaf").join(large, "leaf"), "leaf-members")
-    read = stored(_words_of(docs, members.select("first.id", "first.line", "key").distinct()), "leaf-words")
+    members = stored(placed.select("key", "leaf").join(large, "leaf"), "leaf-members")
+    read = stored(_words_of(docs, members.select("key")), "leaf-words")
     lines = stored(members.select("leaf", "key", "n", "members").join(read, "key"), "leaf-lines")
 
     counts = lines.select("leaf", "members", F.posexplode("words").alias("at", "word")).groupBy("leaf", "members", "at", "word").count()
