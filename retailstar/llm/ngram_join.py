@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.common import stored
+from retailstar.llm.common import hash_bits, may_hold, stored
 from retailstar.llm.shingles import shingle_sets
 from retailstar.llm.simhash import smallest_reachable
 
@@ -177,25 +177,32 @@ def _cells(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(scan, "shingle long, set long")
 
 
+def _row_hash(found: int, row: int) -> int:
+    """The unsigned hash of a set's digest and the id of a text that is the set."""
+    return (found ^ row << 37) & (1 << 64) - 1
+
+
 def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set, shingles, bits) for the rows of ``wanted``, read from the text with their id.
+    """(id, set, shingles, bits) for the rows (id, set) of ``wanted``, and for few others.
 
-    Where several texts share an id, only those that are the set count.
+    The texts stay where they are: each task reads its own and sends on only the sets asked for.  Join
+    the result by id and set.
     """
+    hashes = wanted.select(F.col("set").bitwiseXOR(F.shiftleft("id", 37)))
+    asked = docs.sparkSession.sparkContext.broadcast(hash_bits(hashes))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = shingle_sets(_texts(batch.column("text")))
-            pairs = [(wanted, own) for wanted, own in zip(batch.column("set").to_pylist(), found, strict=True) if _digest(own) == wanted]
-            if pairs:
-                ends = np.cumsum([0, *(len(own) for _, own in pairs)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([own for _, own in pairs]).view(np.int64)))
-                bits = pa.array([bitmap(own) for _, own in pairs], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array([one for one, _ in pairs], pa.int64()), lists, bits], ["set", "shingles", "bits"])
+            found = zip(batch.column(0).to_pylist(), shingle_sets(_texts(batch.column(1))), strict=True)
+            rows = [(row, digest, own) for row, own in found if len(own) and may_hold(asked.value, _row_hash(digest := _digest(own), row))]
+            if rows:
+                ends = np.cumsum([0, *(len(own) for _, _, own in rows)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([own for _, _, own in rows]).view(np.int64)))
+                bits = pa.array([bitmap(own) for _, _, own in rows], pa.list_(pa.int64()))
+                columns = [pa.array([row[i] for row in rows], pa.int64()) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*columns, lists, bits], ["id", "set", "shingles", "bits"])
 
-    # Stored, its size is known, so that the texts are not shuffled for a few rows.
-    wanted = stored(wanted.select("id", "set"), "wanted-sets")
-    return docs.join(wanted, "id").select("set", "text").mapInArrow(scan, "set long, shingles array<long>, bits array<long>")
+    return docs.select("id", "text").mapInArrow(scan, "id long, set long, shingles array<long>, bits array<long>")
 
 
 def block_links(shingles: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -234,9 +241,9 @@ def _likely_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         keyed.join(sizes, ["order", "key"]).select("set", "id", "order", "key", F.pmod(F.xxhash64("set", "order"), blocks).alias("block")),
         "likely-groups",
     )
-    shown = _shingles_of(docs, placed.select("id", "set").distinct()).drop("bits")
+    shown = _shingles_of(docs, placed.select("id", "set")).drop("bits")
     place = ("order", "key", "block")
-    rows = placed.select("set", *place).join(shown, "set")
+    rows = placed.join(shown, ["id", "set"]).select("set", *place, "shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, members, shingles = None, [], []
@@ -293,19 +300,19 @@ def _links_between_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame) -
     theirs = matrix.select("shingle", F.col("group").alias("other"), F.col("members").alias("others")).distinct()
     smaller = F.struct("members", "group") < F.struct("others", "other")
     asked = matrix.join(theirs, "shingle").where(smaller).select("set", F.col("other").alias("group")).distinct()
-    asking = stored(asked, "asked-groups").join(grouped.select("set", "n", "bits"), "set").join(unions, "group")
+    asking = stored(asked, "asked-groups").join(grouped.select("set", "id", "n", "bits"), "set").join(unions, "group")
     missing = _lacking(F.col("bits"), F.col("union"))
     enough = (5 * missing <= F.col("n")) & (5 * F.col("n") >= 4 * F.col("least")) & (4 * F.col("n") <= 5 * F.col("most"))
     blocks = F.ceil(F.col("members") / GROUP_BLOCK).alias("blocks")
-    qualified = stored(asking.where(enough).select("set", "group", blocks), "qualified-groups")
+    qualified = stored(asking.where(enough).select("set", "id", "group", blocks), "qualified-groups")
 
     block = F.pmod(F.xxhash64("set"), "blocks").alias("block")
-    inside = stored(grouped.join(qualified.select("group", "blocks").distinct(), "group").select("set", "group", block), "asked-members")
-    needed = inside.select("set").union(qualified.select("set")).distinct()
-    shown = stored(_shingles_of(docs, sets.join(needed, "set", "left_semi")), "shown-sets")
-    opened = inside.join(shown, "set").select("group", "block", F.struct("set", "bits", "shingles").alias("member"))
+    inside = stored(grouped.join(qualified.select("group", "blocks").distinct(), "group").select("set", "id", "group", block), "asked-members")
+    needed = inside.select("id", "set").union(qualified.select("id", "set"))
+    shown = stored(_shingles_of(docs, needed), "shown-sets")
+    opened = inside.join(shown, ["id", "set"]).select("group", "block", F.struct("set", "bits", "shingles").alias("member"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-    own = stored(qualified.select("set", "group", every), "asked-blocks").join(shown, "set")
+    own = stored(qualified.select("set", "id", "group", every), "asked-blocks").join(shown, ["id", "set"]).drop("id")
     differing = _lacking(F.col("bits"), F.col("member.bits")) + _lacking(F.col("member.bits"), F.col("bits"))
     near = 9 * differing <= F.size("shingles") + F.size("member.shingles")
     met = own.join(opened, ["group", "block"]).withColumn("partner", F.col("member.set"))

@@ -8,6 +8,7 @@ import pytest
 
 from retailstar.llm import ngram_join
 from tests.llm.odd_rows import frame, rows, texts
+from tests.test_plans import plan_text
 
 
 def expected(docs: dict[int, str | None]) -> dict[int, tuple[int, int]]:
@@ -70,3 +71,12 @@ def test_odd_rows(spark):
 def test_one_id_with_two_texts(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "g h i j k l"), (2, "g h i j k l"), (3, "a b c d e f")], "doc_id long, text string")
     assert sorted(r.component for r in ngram_join.similar_documents(docs).collect()) == [1, 1, 1, 1]
+
+
+def test_sets_are_read_without_moving_texts(spark):
+    docs = spark.createDataFrame([(i, f"made up for the test with number {i // 2} here") for i in range(40)], "id long, text string")
+    known = ngram_join._sets(docs).select("id", "set")
+    shown = ngram_join._shingles_of(docs, known.where("id in (2, 7)"))
+    assert "Exchange" not in plan_text(shown) and "Join" not in plan_text(shown)
+    assert sorted((row.id, len(row.shingles)) for row in shown.join(known, ["id", "set"]).collect() if row.id in (2, 7)) == [(2, 5), (7, 5)]
+    assert shown.count() < 10
