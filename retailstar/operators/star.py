@@ -107,22 +107,33 @@ def fact_sales_basket(enriched: DataFrame) -> DataFrame:
     return fact_sales(enriched, ("order_id", "product_id"))
 
 
-def fact_rows(matched: DataFrame, products: DataFrame) -> DataFrame:
-    """Both sales facts of matched order lines, from one shuffle.
+def fact_rows(matched: DataFrame, products: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The rows of both sales facts that matched order lines add, from one shuffle.
 
-    The rows are those of ``fact_sales_basket``; where ``opens_order`` is true, they are also
-    those of ``fact_sales``, since an order's first line is the first one with its product.
+    Where ``new_pair`` is true, a row belongs to ``fact_sales_basket``; where ``opens_order`` is
+    true, to ``fact_sales``, since an order's first line is the first one with its product.
+    ``known`` has (order_id, product_id, in_basket, in_sales) for rows that the facts hold already.
+    They are dealt out by order together with the lines, so neither is moved again to compare them.
     Store, supplier and amount follow from the product, so they are added to the rows left.
     """
-    columns = ("product_id", "customer_id", "quantity_ordered", "order_date")
-    lines = by_order(matched, *columns, *ARRIVAL_COLUMNS)
-    basket = keep_first(lines, ["order_id", "product_id"], [*ARRIVAL_COLUMNS, "order_id", *columns])
-    place = F.struct(*ARRIVAL_COLUMNS, "product_id")
-    opens_order = place == F.min(place).over(Window.partitionBy("order_id"))
+    columns = ("customer_id", "quantity_ordered", "order_date")
+    lines = matched.select("order_id", "product_id", F.struct(*ARRIVAL_COLUMNS, *columns).alias("line"))
+    no = F.lit(False)
+    lines = lines.select("*", no.alias("in_basket"), no.alias("in_sales"))
+    if known is not None:
+        lines = lines.unionByName(known, allowMissingColumns=True)
+    pairs = by_order(lines, "product_id", "line", "in_basket", "in_sales").groupBy("order_id", "product_id").agg(
+        F.min("line").alias("line"), F.max("in_basket").alias("in_basket"), F.max("in_sales").alias("in_sales")
+    )
+    order = Window.partitionBy("order_id")
+    place = F.when(F.col("line").isNotNull(), F.struct(*(f"line.{name}" for name in ARRIVAL_COLUMNS), "product_id"))
+    opens_order = (place == F.min(place).over(order)) & ~F.max("in_sales").over(order)
+    marked = pairs.select("order_id", "product_id", "line", (~F.col("in_basket")).alias("new_pair"), opens_order.alias("opens_order"))
+    added = marked.where("line is not null and (new_pair or opens_order)").select("order_id", "product_id", "line.*", "new_pair", "opens_order")
     # A master may list a product twice.
     listed = products.groupBy("product_id").agg(F.min(F.struct("store_id", "supplier_id", "product_price")).alias("listed"))
-    priced = basket.withColumn("opens_order", opens_order).join(listed.select("product_id", "listed.*"), "product_id")
-    return priced.withColumn("total_sale", total_sale()).select(*FACT_COLUMNS, "opens_order")
+    priced = added.join(listed.select("product_id", "listed.*"), "product_id")
+    return priced.withColumn("total_sale", total_sale()).select(*FACT_COLUMNS, "new_pair", "opens_order")
 
 
 def fact_grain_loss(enriched: DataFrame) -> DataFrame:

@@ -92,33 +92,67 @@ def prepare_batch(transaction_feed: DataFrame, products: DataFrame, customers: D
     return StarBatch(parsed, rejects, validated, products, customers)
 
 
+#: Numbers of 64 bits in the filter of order ids; it takes 8 MB, whatever it holds.
+FILTER_WORDS = 20
+
+
+def _may_share_orders(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``rows`` whose order may be among ``lines``: all that are, and a few others.
+
+    The order ids of ``lines`` set bits in a filter of bounded size that every task knows, so rows
+    of other orders are dropped where they are read.
+    """
+    hashed = F.xxhash64("order_id")
+    word = F.shiftrightunsigned(hashed, 64 - FILTER_WORDS).alias("word")
+    bit = F.expr("shiftleft(1L, cast(xxhash64(order_id) & 63 as int))")
+    asked = lines.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    met = rows.select("*", word, bit.alias("bit")).join(F.broadcast(asked), "word")
+    return met.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*rows.columns)
+
+
+def _known_sales(wh: Warehouse, lines: DataFrame, tag: str) -> DataFrame | None:
+    """What other loads have stored of the orders of ``lines``, for ``fact_rows``; None if there are none."""
+    if not wh.has_other_loads("fact_sales_basket", tag) and not wh.has_other_loads("fact_sales", tag):
+        return None
+    yes, no = F.lit(True), F.lit(False)
+    pairs = wh.stored_except("fact_sales_basket", tag).select("order_id", "product_id", yes.alias("in_basket"), no.alias("in_sales"))
+    orders = wh.stored_except("fact_sales", tag).select("order_id", "product_id", no.alias("in_basket"), yes.alias("in_sales"))
+    return _may_share_orders(pairs.unionByName(orders), lines)
+
+
 def merge_lines(wh: Warehouse, parsed: DataFrame, products: DataFrame, customers: DataFrame, tag: str) -> None:
     """Insert the absent dimension rows of accepted order lines, then the absent fact rows.
 
     Lines are matched without moving them: only the distinct customer ids are compared with the
     customer master, and the few unknown ones are taken out of the lines.  One shuffle by order
-    then gives both facts.  The basket-grain fact (one row per order and product) is stored
-    beside the one-row-per-order fact, so basket analyses read committed data too.  Dates come
-    from all accepted lines, matched or not.
+    then gives both facts and compares them with the stored ones.  The basket-grain fact (one row
+    per order and product) is stored beside the one-row-per-order fact, so basket analyses read
+    committed data too.  Dates come from all accepted lines, matched or not.
     """
     sold = parsed.join(products.select("product_id"), "product_id", "left_semi")
     buyers = stored(sold.select("customer_id").distinct(), "buyers")
     unknown = stored(buyers.join(customers.select("customer_id"), "customer_id", "left_anti"), "unknown-customers")
     matched = sold.join(unknown, "customer_id", "left_anti")
-    named = matched.join(products, "product_id")
+
+    def named(table: str) -> DataFrame:
+        """The lines whose product, store or supplier has no stored row yet."""
+        key = wh.keys(table)[0]
+        absent = products.join(wh.stored_except(table, tag).select(key), key, "left_anti")
+        return matched.join(absent, "product_id")
+
     rows = {
-        "dim_product": star_ops.dim_product(named),
+        "dim_product": star_ops.dim_product(named("dim_product")),
         "dim_customer": star_ops.dim_customer(customers.join(buyers, "customer_id", "left_semi")),
-        "dim_store": star_ops.dim_store(named),
-        "dim_supplier": star_ops.dim_supplier(named),
+        "dim_store": star_ops.dim_store(named("dim_store")),
+        "dim_supplier": star_ops.dim_supplier(named("dim_supplier")),
         "dim_date": star_ops.dim_date(parsed),
     }
     for table in DIMENSIONS:
         wh.insert_if_absent(table, rows[table], tag)
     # Read back from files, a small batch gives few files in the warehouse.
-    facts = stored(star_ops.fact_rows(matched, products), "fact-rows")
-    wh.insert_if_absent("fact_sales_basket", facts.drop("opens_order"), tag, reread=True)
-    wh.insert_if_absent("fact_sales", facts.filter("opens_order").drop("opens_order"), tag, reread=True)
+    facts = stored(star_ops.fact_rows(matched, products, _known_sales(wh, parsed, tag)), "fact-rows")
+    wh.write_load("fact_sales_basket", facts.where("new_pair"), tag)
+    wh.write_load("fact_sales", facts.where("opens_order"), tag)
 
 
 def merge_batch(wh: Warehouse, batch: StarBatch, tag: str, family: str | None = None) -> DataFrame:

@@ -98,3 +98,38 @@ def test_live_store_sales_equal_the_streamed_fact(spark, wh, feed, kept, scratch
     assert not [name for name in kept if name == "lines" or name.startswith("incoming-fact")]
     live = pipelines.current_store_quarterly_sales(wh).agg({"total_sales": "sum"}).first()[0]
     assert live == wh.read("fact_sales").agg({"total_sale": "sum"}).first()[0]
+
+
+def test_later_loads_move_lines_and_stored_keys_once(spark, wh, feed, monkeypatch):
+    load.load_sales_warehouse(wh, feed.where("line_no < 50"), "a")
+    plans, real = {}, load.stored
+    monkeypatch.setattr(load, "stored", lambda df, name: plans.setdefault(name, plan_text(df)) and real(df, name))
+    monkeypatch.setattr(wh.__class__, "new_rows", lambda self, table, rows, tag, real=Warehouse.new_rows: table.startswith("fact") and pytest.fail(table) or real(self, table, rows, tag))
+    load.load_sales_warehouse(wh, feed, "b")
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plans["fact-rows"])) == 1
+    check_facts(wh, feed)
+
+
+def test_stored_sales_of_other_orders_are_dropped_where_they_are_read(wh, feed):
+    load.load_sales_warehouse(wh, feed.where("order_id < 20"), "a")
+    lines = parse_transactions(feed)
+    assert load._known_sales(wh, lines.where("order_id >= 20"), "b").count() == 0
+    known = load._known_sales(wh, lines.where("order_id >= 15"), "b")
+    found = wh.read("fact_sales_basket").where("order_id >= 15")
+    assert known.where("in_basket").count() == found.count() > 0
+
+
+def test_an_order_stored_in_one_fact_only_is_added_to_the_other(wh, feed):
+    load.load_sales_warehouse(wh, feed, "a")
+    # As after a stop between the two writes.
+    wh.write_load("fact_sales", wh.read("fact_sales").limit(0), "a")
+    load.load_sales_warehouse(wh, feed, "b")
+    check_facts(wh, feed)
+
+
+def test_names_are_looked_for_only_where_none_is_stored(wh, feed, monkeypatch):
+    load.load_sales_warehouse(wh, feed, "a")
+    looked, real = [], star._first_names
+    monkeypatch.setattr(star, "_first_names", lambda lines, *names: looked.append(lines.count()) or real(lines, *names))
+    load.load_sales_warehouse(wh, feed, "b")
+    assert looked == [0, 0]
