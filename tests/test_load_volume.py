@@ -133,3 +133,15 @@ def test_names_are_looked_for_only_where_none_is_stored(wh, feed, monkeypatch):
     monkeypatch.setattr(star, "_first_names", lambda lines, *names: looked.append(lines.count()) or real(lines, *names))
     load.load_sales_warehouse(wh, feed, "b")
     assert looked == [0, 0]
+
+
+def test_streamed_batches_do_not_move_fact_rows_to_compare_them(spark, wh, feed, scratch, monkeypatch):
+    compared, real = [], Warehouse.new_rows
+    monkeypatch.setattr(Warehouse, "new_rows", lambda self, table, *rest: compared.append(table) or real(self, table, *rest))
+    feed.repartition(2).write.parquet(f"{scratch}/landing")
+    stream = pipelines.order_line_stream(spark, f"{scratch}/landing", 1)
+    pipelines.load_star_stream(stream, wh, wh.read("products"), wh.read("customers"), f"{scratch}/checkpoint")
+    assert "dim_store" in compared
+    assert not [table for table in compared if table.startswith("fact")]
+    pairs = wh.read("fact_sales_basket").select("order_id", "product_id")
+    assert pairs.count() == pairs.distinct().count() == star.fact_rows(parse_transactions(feed), wh.read("products")).where("new_pair").join(wh.read("customers"), "customer_id", "left_semi").count()
